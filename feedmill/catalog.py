@@ -6,7 +6,7 @@ Each entry takes ``(spark, folder)``, reads the pipeline tables from
 
 from __future__ import annotations
 
-from feedmill.plans import dashboard
+from feedmill.plans import dashboard, operations
 
 QUERIES = {
     "user_activity": dashboard.user_activity,
@@ -18,4 +18,13 @@ QUERIES = {
     "recent_posts": dashboard.recent_posts,
     "city_activity_daily": dashboard.city_activity_daily,
     "top_posters": dashboard.top_posters,
+    "run_history": operations.run_history,
+    "run_summary_daily": operations.run_summary_daily,
+    "failure_streaks": operations.failure_streaks,
+    "failure_alerts": operations.failure_alerts,
+    "stuck_documents": operations.stuck_documents,
+    "post_delivery_audit": operations.post_delivery_audit,
+    "run_messages": operations.run_messages,
+    "data_freshness": operations.data_freshness,
+    "has_pending_work": operations.has_pending_work,
 }
