@@ -6,7 +6,7 @@ Each entry takes ``(spark, folder)``, reads the pipeline tables from
 
 from __future__ import annotations
 
-from feedmill.plans import dashboard, operations
+from feedmill.plans import dashboard, ingest, operations, quality
 
 QUERIES = {
     "user_activity": dashboard.user_activity,
@@ -27,4 +27,24 @@ QUERIES = {
     "run_messages": operations.run_messages,
     "data_freshness": operations.data_freshness,
     "has_pending_work": operations.has_pending_work,
+    "flatten_records": quality.flatten,
+    "record_issue_profile": quality.record_issue_profile,
+    "rebuild_posts_from_raw": quality.rebuild_posts_from_raw,
+    "rebuild_users_from_raw": quality.rebuild_users_from_raw,
+    "title_edit_history": quality.title_edit_history,
+    "new_users_per_day": quality.new_users_per_day,
+    "posts_missing_from_table": quality.posts_missing_from_table,
+    "stale_titles": quality.stale_titles,
+    "user_attribute_drift": quality.user_attribute_drift,
+    "city_spelling_variants": quality.city_spelling_variants,
+    "duplicate_user_rows": quality.duplicate_user_rows,
+    "duplicate_post_keys": quality.duplicate_post_keys,
+    "orphan_posts": quality.orphan_posts,
+    "json_document_scan": ingest.json_document_scan,
+    "ingest_new_files": ingest.ingest_new_files,
+    "quarantine_bad_files": ingest.quarantine_bad_files,
+    "ingest_status": ingest.ingest_status,
+    "load_latency_daily": ingest.load_latency_daily,
+    "late_uploads": ingest.late_uploads,
+    "duplicate_payloads": ingest.duplicate_payloads,
 }

@@ -16,9 +16,40 @@ ACTIVITY = """activity AS (
   WHERE p.process_ts IS NOT NULL)"""
 
 
+# Every top-level element of every raw document that is a JSON array, typed
+# with the feed's casting rules.
+RECORDS = """elements AS (
+  SELECT d.id AS raw_id, CAST(e.key AS INTEGER) AS pos, e.value AS e,
+         d.sync_ind, d.insert_ts, d.filename
+  FROM raw_docs d, json_each(CAST(d.json_file AS JSON)) e
+  WHERE json_type(CAST(d.json_file AS JSON)) = 'ARRAY'),
+records AS (
+  SELECT raw_id, pos, sync_ind, insert_ts, filename, e,
+         coalesce(json_type(e) = 'OBJECT', false) AS is_object,
+         json_type(e, '$.postId') AS pt, json_type(e, '$.user.userId') AS ut,
+         json_extract_string(e, '$.postId') AS ps, json_extract_string(e, '$.user.userId') AS us,
+         CASE WHEN pt = 'VARCHAR' THEN CASE WHEN regexp_full_match(ps, '-?[0-9]+') THEN TRY_CAST(ps AS BIGINT) END
+              WHEN pt IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(ps AS BIGINT)
+              WHEN pt = 'DOUBLE' THEN TRY_CAST(round(CAST(ps AS DOUBLE)) AS BIGINT) END AS post_id,
+         CASE WHEN ut = 'VARCHAR' THEN CASE WHEN regexp_full_match(us, '-?[0-9]+') THEN TRY_CAST(us AS BIGINT) END
+              WHEN ut IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(us AS BIGINT)
+              WHEN ut = 'DOUBLE' THEN TRY_CAST(round(CAST(us AS DOUBLE)) AS BIGINT) END AS user_id,
+         coalesce(pt <> 'NULL' AND post_id IS NULL, false) AS post_bad,
+         coalesce(ut <> 'NULL' AND user_id IS NULL, false) AS user_bad,
+         NOT (post_bad OR user_bad) AS castable,
+         json_extract_string(e, '$.title') AS post_title,
+         json_extract_string(e, '$.user.name') AS user_name,
+         json_extract_string(e, '$.user.city') AS user_city
+  FROM elements),
+accepted AS (
+  SELECT * FROM records
+  WHERE is_object AND castable AND post_id IS NOT NULL AND user_id IS NOT NULL)"""
+
+
 def reference_sql(name: str) -> str:
     """The reference statement for query ``name``."""
-    return (_HERE / f"{name}.sql").read_text().replace("{ACTIVITY}", ACTIVITY)
+    text = (_HERE / f"{name}.sql").read_text()
+    return text.replace("{ACTIVITY}", ACTIVITY).replace("{RECORDS}", RECORDS)
 
 
 def available() -> list[str]:
