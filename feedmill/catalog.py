@@ -6,7 +6,7 @@ Each entry takes ``(spark, folder)``, reads the pipeline tables from
 
 from __future__ import annotations
 
-from feedmill.plans import dashboard, ingest, operations, quality
+from feedmill.plans import dashboard, ingest, operations, quality, transform
 
 QUERIES = {
     "user_activity": dashboard.user_activity,
@@ -47,4 +47,19 @@ QUERIES = {
     "load_latency_daily": ingest.load_latency_daily,
     "late_uploads": ingest.late_uploads,
     "duplicate_payloads": ingest.duplicate_payloads,
+    "process_pending_users": transform.process_pending_users,
+    "process_pending_rejects": transform.process_pending_rejects,
+    "process_pending_run_log": transform.process_pending_run_log,
+    "classify_merge_rows": transform.classify_merge_rows,
+    "assign_post_serials": transform.assign_post_serials,
+    "run_step_counts": transform.run_step_counts,
+    "status_transition_counts": transform.status_transition_counts,
+    "process_pending_batch": transform.process_pending_batch,
+    "retry_after_failure": transform.retry_after_failure,
+    "end_to_end_refresh_kpis": transform.end_to_end_refresh_kpis,
+    "raw_change_feed": transform.raw_change_feed,
+    "process_batch_reference_outcome": transform.process_batch_reference_outcome,
+    "insert_new_users_reference": transform.insert_new_users_reference,
+    "upsert_posts_reference": transform.upsert_posts_reference,
+    "replay_runs_by_schedule": transform.replay_runs_by_schedule,
 }

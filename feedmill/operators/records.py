@@ -91,22 +91,45 @@ def reject_reason(records: DataFrame) -> Column:
 
 
 def rejected_items(raw: DataFrame) -> DataFrame:
-    """Everything a clean run over ``raw`` refuses, with the reason.
+    """Everything a clean run over ``raw`` refuses, with the reason: one row
+    per document that is not a JSON array (``pos`` NULL) and one per array
+    element that is not accepted."""
+    return refused(staging_rows(raw))
 
-    One row per document that is not a JSON array (``pos`` NULL) and one per
-    array element that is not accepted.  ``payload`` is the element's JSON
-    text, or the document's text for a document that is not an array.
+
+def refused(staging: DataFrame) -> DataFrame:
+    return staging.where(F.col("reason").isNotNull()).select(
+        "raw_id", "pos", "filename", "reason", "payload")
+
+
+STAGING_COLUMNS = [*RECORD_COLUMNS, "filename", "reason", "payload"]
+
+
+def staging_rows(raw: DataFrame) -> DataFrame:
+    """The staging table of a run, from one parse of each document.
+
+    One row per array element (typed record, ``reason`` NULL when accepted)
+    and one row per document that is not an array (``pos`` NULL, ``reason``
+    ``not_array``); ``payload`` is the element's (or document's) JSON text
+    for refused items.  Empty arrays give no rows.
     """
     docs = parsed_documents(raw, ["filename", "json_file"])
-    not_array = docs.where(F.col("elements").isNull()).select(
-        "raw_id", F.lit(None).cast("int").alias("pos"), "filename",
-        F.lit("not_array").alias("reason"), F.col("json_file").alias("payload"))
-    records = flatten_records(raw, keep=["filename"], with_element=True)
-    reason = reject_reason(records)
-    bad = records.where(reason.isNotNull()).select(
-        "raw_id", "pos", "filename", reason.alias("reason"),
-        F.to_json("element").alias("payload"))
-    return not_array.unionByName(bad)
+    exploded = docs.select("raw_id", "filename", "json_file", "elements",
+                           F.posexplode_outer("elements").alias("pos", "element"))
+    exploded = exploded.where(F.col("elements").isNull() | (F.size("elements") > 0))
+    fields = _record_fields(F.col("element"))
+    not_array = F.col("elements").isNull()
+    typed = exploded.select(
+        "raw_id", F.col("pos").cast("int").alias("pos"), "filename", "json_file", "element",
+        not_array.alias("_not_array"),
+        *[F.when(~not_array, fields[c]).alias(c) for c in RECORD_COLUMNS[2:]],
+        F.when(~not_array, fields["_post_bad"]).alias("post_id_uncastable"),
+        F.when(~not_array, fields["_user_bad"]).alias("user_id_uncastable"))
+    reason = F.when(F.col("_not_array"), F.lit("not_array")).otherwise(reject_reason(typed))
+    return typed.select(
+        *RECORD_COLUMNS, "filename", reason.alias("reason"),
+        F.when(F.col("_not_array"), F.col("json_file"))
+        .when(reason.isNotNull(), F.to_json("element")).alias("payload"))
 
 
 def issue_flags(records: DataFrame) -> dict[str, Column]:
