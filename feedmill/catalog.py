@@ -6,7 +6,7 @@ Each entry takes ``(spark, folder)``, reads the pipeline tables from
 
 from __future__ import annotations
 
-from feedmill.plans import dashboard, ingest, operations, quality, transform
+from feedmill.plans import approx, dashboard, ingest, operations, quality, transform
 
 QUERIES = {
     "user_activity": dashboard.user_activity,
@@ -62,4 +62,9 @@ QUERIES = {
     "insert_new_users_reference": transform.insert_new_users_reference,
     "upsert_posts_reference": transform.upsert_posts_reference,
     "replay_runs_by_schedule": transform.replay_runs_by_schedule,
+    "approx_dashboard_kpis": approx.approx_dashboard_kpis,
+    "approx_users_per_city": approx.approx_users_per_city,
+    "approx_load_delay_quantiles": approx.approx_load_delay_quantiles,
+    "approx_heavy_posters": approx.approx_heavy_posters,
+    "approx_daily_active_users": approx.approx_daily_active_users,
 }

@@ -1,0 +1,69 @@
+"""Mergeable summaries for approximate figures over very large tables.
+
+``heavy_hitters`` finds the keys holding at least a fraction ``phi`` of all
+rows in one pass.  Each partition folds its Arrow batches into a Misra-Gries
+summary of at most ``k`` counters (exact counts of a batch, merged, then
+reduced by the ``(k+1)``-th largest count).  Every estimate is a lower bound
+short by at most the partition's rows / ``(k+1)``; the per-partition
+summaries are summed with one small shuffle, so the total error stays below
+``N / (k+1)`` for ``N`` rows.  Keys are kept when their estimate reaches
+``(phi - eps) * N``: all keys at ``phi`` qualify, none below ``phi - eps``.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedmill.executors import ship_by_value
+from feedmill.session import checkpoint_root
+
+ship_by_value(__name__)
+
+_SUMMARY_SCHEMA = "key long, est long, total long"
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most ``k`` counters, each lowered by the (k+1)-th largest."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def _summarize(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            total += len(batch)
+            counts = batch["key"].dropna().astype("int64").value_counts()
+            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"key": summary.index.astype("int64"),
+                            "est": summary.values.astype("int64"),
+                            "total": 0})
+        # One extra row carries the partition's row count.
+        yield pd.concat([out, pd.DataFrame({"key": [None], "est": [0], "total": [total]})],
+                        ignore_index=True).astype({"est": "int64", "total": "int64"})
+    return run
+
+
+def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01,
+                  eps: float = 0.0005) -> DataFrame:
+    """Keys of ``df[key]`` holding at least ``phi`` of all rows, with a
+    lower-bound estimate ``est`` off by at most ``eps`` of all rows."""
+    k = math.ceil(1.0 / eps)
+    summaries = df.select(F.col(key).alias("key")).mapInPandas(_summarize(k), _SUMMARY_SCHEMA)
+    merged = summaries.groupBy("key").agg(F.sum("est").alias("est"), F.sum("total").alias("total"))
+    # The merged summary has at most k rows per input partition; keep it so
+    # the row total and the estimates come from the same single scan.
+    checkpoint_root(df.sparkSession)
+    merged = merged.checkpoint(eager=True)
+    n = merged.where(F.col("key").isNull()).select(F.sum("total")).scalar()
+    return (merged.where(F.col("key").isNotNull() & (F.col("est") >= F.lit(phi - eps) * n))
+            .select(F.col("key").alias(key), F.col("est").cast("bigint").alias("est")))
