@@ -6,7 +6,7 @@ Each entry takes ``(spark, folder)``, reads the pipeline tables from
 
 from __future__ import annotations
 
-from feedmill.plans import approx, dashboard, ingest, operations, quality, transform
+from feedmill.plans import approx, dashboard, feeds, history, ingest, operations, quality, transform
 
 QUERIES = {
     "user_activity": dashboard.user_activity,
@@ -67,4 +67,8 @@ QUERIES = {
     "approx_load_delay_quantiles": approx.approx_load_delay_quantiles,
     "approx_heavy_posters": approx.approx_heavy_posters,
     "approx_daily_active_users": approx.approx_daily_active_users,
+    "post_history_as_of": history.post_history_as_of,
+    "history_retention_expiry": history.history_retention_expiry,
+    "publish_posts_snapshot": history.publish_posts_snapshot,
+    "write_feed_documents": feeds.write_feed_documents,
 }

@@ -137,6 +137,18 @@ class CleanBatch:
     def users_after(self, users: DataFrame) -> DataFrame:
         return users.select(*USER_COLUMNS).unionByName(self.new_users)
 
+    @classmethod
+    def from_staging(cls, pending: DataFrame, staging: DataFrame, users: DataFrame,
+                     posts: DataFrame, run_ts: Column) -> "CleanBatch":
+        """Plan the run's writes from its staging table."""
+        records = staging.where(F.col("pos").isNotNull())
+        accepted = staging.where(F.col("reason").isNull())
+        keys = key_titles(accepted)
+        return cls(pending=pending, records=records, accepted=accepted,
+                   rejects=refused(staging), keys=keys,
+                   new_users=new_users(accepted, users),
+                   post_changes=post_changes(keys, posts, run_ts))
+
 
 def clean_batch(raw: DataFrame, users: DataFrame, posts: DataFrame, run_ts: Column,
                 staging: DataFrame | None = None) -> CleanBatch:
@@ -149,14 +161,7 @@ def clean_batch(raw: DataFrame, users: DataFrame, posts: DataFrame, run_ts: Colu
     pending = pending_documents(raw)
     if staging is None:
         staging = staging_rows(pending)
-    records = staging.where(F.col("pos").isNotNull())
-    accepted = staging.where(F.col("reason").isNull())
-    keys = key_titles(accepted)
-    return CleanBatch(
-        pending=pending, records=records, accepted=accepted,
-        rejects=refused(staging), keys=keys,
-        new_users=new_users(accepted, users),
-        post_changes=post_changes(keys, posts, run_ts))
+    return CleanBatch.from_staging(pending, staging, users, posts, run_ts)
 
 
 def start_row(spark, last_log_id: int, procedure: str, started: Column) -> DataFrame:
