@@ -119,17 +119,19 @@ def user_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Stored users whose deliveries carry names or cities the insert-only
     dimension never took."""
     acc = _accepted(spark, folder)
-    pairs = acc.select("user_id", "user_name", "user_city").distinct()
+    # One aggregation over the records; everything below reads its output.
+    pairs = acc.groupBy("user_id", "user_name", "user_city").agg(
+        F.max(_order()).alias("last_at"))
     stored = user_dim(spark, folder).where(F.col("user_id").isNotNull())
     s = stored.select(*[F.col(c).alias(f"s_{c}") for c in stored.columns])
     cond = [pairs[c].eqNullSafe(s[f"s_{c}"]) for c in ("user_id", "user_name", "user_city")]
     unstored = (pairs.join(s, cond, "left_anti").groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("unstored_pairs")))
-    seen = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("seen_pairs"))
-    last = acc.groupBy("user_id").agg(
-        F.max_by(F.struct("user_name", "user_city"), _order()).alias("last"))
+    seen = pairs.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("seen_pairs"),
+        F.max_by(F.struct("user_name", "user_city"), F.col("last_at")).alias("last"))
     stored_rows = stored.groupBy("user_id").agg(F.count(F.lit(1)).alias("stored_rows"))
-    return (stored_rows.join(unstored, "user_id").join(seen, "user_id").join(last, "user_id")
+    return (stored_rows.join(unstored, "user_id").join(seen, "user_id")
             .select("user_id", "stored_rows", "seen_pairs", "unstored_pairs",
                     F.col("last.user_name").alias("last_name"),
                     F.col("last.user_city").alias("last_city")))
