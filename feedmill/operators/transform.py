@@ -65,7 +65,7 @@ def first_seen_users(accepted: DataFrame) -> DataFrame:
 
 def new_users(accepted: DataFrame, users: DataFrame) -> DataFrame:
     """Users of the batch whose id the dimension does not hold yet."""
-    known = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    known = users.select("user_id").where(F.col("user_id").isNotNull())
     return first_seen_users(accepted).join(known, "user_id", "left_anti").select(*USER_COLUMNS)
 
 
@@ -83,7 +83,9 @@ def _keyed(posts: DataFrame) -> DataFrame:
 def classify_keys(keys: DataFrame, posts: DataFrame) -> DataFrame:
     """Each batch key with ``matched_rows`` (post rows it updates) and
     ``action`` (``update`` or ``insert``)."""
-    matches = _keyed(posts).groupBy(*KEY).agg(F.count(F.lit(1)).alias("matched_rows"))
+    # Only post rows of the batch's keys are counted, not the whole table.
+    matches = (_keyed(posts).join(keys.select(*KEY), KEY, "left_semi")
+               .groupBy(*KEY).agg(F.count(F.lit(1)).alias("matched_rows")))
     out = keys.join(matches, KEY, "left").withColumn(
         "matched_rows", F.coalesce(F.col("matched_rows"), F.lit(0)).cast("bigint"))
     return out.withColumn("action", F.when(F.col("matched_rows") > 0, F.lit("update"))
@@ -105,7 +107,7 @@ def post_changes(keys: DataFrame, posts: DataFrame, run_ts: Column) -> DataFrame
     updated = p.join(keys.select(*KEY, "post_title"), KEY).select(
         "sl_no", "post_id", "post_title", "user_id",
         run_ts.cast("timestamp_ntz").alias("process_ts"), F.lit("update").alias("op"))
-    fresh = keys.join(p.select(*KEY).distinct(), KEY, "left_anti")
+    fresh = keys.join(p.select(*KEY), KEY, "left_anti")
     inserted = serials_for(fresh.select(*KEY, "post_title"), posts,
                            [F.col("post_id"), F.col("user_id")]).select(
         "sl_no", "post_id", "post_title", "user_id",
@@ -242,7 +244,7 @@ def strict_new_users(staged: DataFrame, users: DataFrame) -> DataFrame:
     size = users.select(F.count(F.lit(1))).scalar()
     nulls = users.select(F.count_if(F.col("user_id").isNull())).scalar()
     triples = staged.select(*USER_COLUMNS).distinct()
-    known = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    known = users.select("user_id").where(F.col("user_id").isNotNull())
     unknown = triples.join(known, "user_id", "left_anti")
     return unknown.where((size == 0) | ((nulls == 0) & F.col("user_id").isNotNull()))
 
@@ -253,7 +255,8 @@ def strict_merge_source(staged: DataFrame) -> DataFrame:
 
 def strict_conflicts(source: DataFrame, posts: DataFrame) -> DataFrame:
     """Stored keys matched by source rows with different titles."""
-    titles = source.join(_keyed(posts).select(*KEY).distinct(), KEY).groupBy(*KEY).agg(
+    stored = _keyed(posts).select(*KEY)
+    titles = source.join(stored, KEY, "left_semi").groupBy(*KEY).agg(
         (F.count_distinct("post_title")
          + F.max(F.col("post_title").isNull().cast("int"))).alias("titles"))
     return titles.where(F.col("titles") > 1)
@@ -266,7 +269,7 @@ def strict_upsert(staged: DataFrame, posts: DataFrame, run_ts: Column) -> DataFr
     source = strict_merge_source(staged)
     conflicts = strict_conflicts(source, posts).select(F.count(F.lit(1))).scalar()
     # Without conflicts every source row of a stored key carries one title.
-    titles = (source.join(_keyed(posts).select(*KEY).distinct(), KEY)
+    titles = (source.join(_keyed(posts).select(*KEY), KEY, "left_semi")
               .groupBy(*KEY).agg(F.first("post_title").alias("new_title"))
               .withColumn("_matched", F.lit(True)))
     matched = posts.join(titles, KEY, "left")
@@ -276,7 +279,7 @@ def strict_upsert(staged: DataFrame, posts: DataFrame, run_ts: Column) -> DataFr
         F.when(hit, F.col("new_title")).otherwise(F.col("post_title")).alias("post_title"),
         "user_id",
         F.when(hit, run_ts.cast("timestamp_ntz")).otherwise(F.col("process_ts")).alias("process_ts"))
-    fresh = source.join(_keyed(posts).select(*KEY).distinct(), KEY, "left_anti")
+    fresh = source.join(_keyed(posts).select(*KEY), KEY, "left_anti")
     order = [F.col(c).asc_nulls_first() for c in
              ("post_id", "user_id", "post_title", "user_name", "user_city")]
     inserted = serials_for(fresh, posts, order).select(

@@ -101,7 +101,7 @@ def _last_delivered(spark: SparkSession, folder: str) -> DataFrame:
 def posts_missing_from_table(spark: SparkSession, folder: str) -> DataFrame:
     """Keys delivered in completed documents that the post table lacks."""
     keys = post_fact(spark, folder).select(*KEY).where(
-        F.col("post_id").isNotNull() & F.col("user_id").isNotNull()).distinct()
+        F.col("post_id").isNotNull() & F.col("user_id").isNotNull())
     return (_last_delivered(spark, folder).join(keys, KEY, "left_anti")
             .select(*KEY, "records", "last_raw_id"))
 
@@ -180,6 +180,9 @@ def duplicate_post_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts that no user row matches, so the dashboard never shows them."""
-    ids = user_dim(spark, folder).select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    return post_fact(spark, folder).join(ids, "user_id", "left_anti").select(
-        "sl_no", "post_id", "user_id")
+    ids = user_dim(spark, folder).select("user_id").where(F.col("user_id").isNotNull())
+    posts = post_fact(spark, folder).select("sl_no", "post_id", "user_id")
+    # Null authors never match; they skip the join instead of crowding one partition.
+    unmatched = posts.where(F.col("user_id").isNotNull()).join(ids, "user_id", "left_anti")
+    return posts.where(F.col("user_id").isNull()).unionByName(
+        unmatched.select("sl_no", "post_id", "user_id"))
