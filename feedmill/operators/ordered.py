@@ -24,21 +24,27 @@ from feedmill.session import checkpoint_root
 _BKT = "_range"
 
 
-def _with_range(df: DataFrame, order_col: str, width: int) -> DataFrame:
-    return df.withColumn(_BKT, F.call_function("div", F.col(order_col).cast("bigint"),
-                                               F.lit(width)))
+def _with_range(df: DataFrame, group_cols: Sequence[str], order_col: str,
+                width: int) -> tuple[DataFrame, list[str]]:
+    """Add the range column and non-null stand-ins for the group keys.
+
+    The window, the summary and the join back all use the same key columns,
+    so the body keeps its partitioning and is shuffled once, also when the
+    summary is too large to broadcast.  A null group value is its own group.
+    """
+    keys = []
+    for i, g in enumerate(group_cols):
+        df = (df.withColumn(f"_gk{i}", F.coalesce(F.col(g).cast("string"), F.lit("")))
+              .withColumn(f"_gn{i}", F.col(g).isNull()))
+        keys += [f"_gk{i}", f"_gn{i}"]
+    ranged = df.withColumn(_BKT, F.call_function("div", F.col(order_col).cast("bigint"),
+                                                 F.lit(width)))
+    return ranged, keys
 
 
-def _join_summary(df: DataFrame, summary: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Left-join the per-range summary back; group keys match null-safely."""
-    renamed = summary.select(
-        *[F.col(g).alias(f"_s_{g}") for g in group_cols],
-        F.col(_BKT).alias("_s_range"),
-        *[c for c in summary.columns if c not in (*group_cols, _BKT)])
-    cond = [df[g].eqNullSafe(renamed[f"_s_{g}"]) for g in group_cols]
-    cond.append(df[_BKT] == renamed["_s_range"])
-    joined = df.join(renamed, cond, "left")
-    return joined.drop(*[f"_s_{g}" for g in group_cols], "_s_range")
+def _join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join the per-range summary back on the stand-in keys and range."""
+    return df.join(summary, [*keys, _BKT], "left")
 
 
 def with_neighbors(df: DataFrame, group_cols: Sequence[str], order_col: str,
@@ -52,19 +58,19 @@ def with_neighbors(df: DataFrame, group_cols: Sequence[str], order_col: str,
     """
     carried = [order_col, *[c for c in value_cols if c != order_col]]
     packed = F.struct(*[F.col(c) for c in carried])
-    ranged = _with_range(df, order_col, width)
-    w = Window.partitionBy(*group_cols, _BKT).orderBy(order_col)
+    ranged, keys = _with_range(df, group_cols, order_col, width)
+    w = Window.partitionBy(*keys, _BKT).orderBy(order_col)
     body = (ranged.withColumn("_next", F.lead(packed).over(w))
             .withColumn("_prev", F.lag(packed).over(w)))
 
-    summary = (ranged.groupBy(*group_cols, _BKT)
+    summary = (ranged.groupBy(*keys, _BKT)
                .agg(F.min_by(packed, F.col(order_col)).alias("_first"),
                     F.max_by(packed, F.col(order_col)).alias("_last")))
-    ws = Window.partitionBy(*group_cols).orderBy(_BKT)
-    summary = summary.select(*group_cols, _BKT,
+    ws = Window.partitionBy(*keys).orderBy(_BKT)
+    summary = summary.select(*keys, _BKT,
                              F.lead("_first").over(ws).alias("_range_next"),
                              F.lag("_last").over(ws).alias("_range_prev"))
-    out = _join_summary(body, summary, group_cols)
+    out = _join_summary(body, summary, keys)
     nxt = F.coalesce(F.col("_next"), F.col("_range_next"))
     prv = F.coalesce(F.col("_prev"), F.col("_range_prev"))
     cols = []
@@ -80,15 +86,15 @@ def with_group_sequence(df: DataFrame, group_cols: Sequence[str], order_col: str
                         name: str, width: int = 1 << 16) -> DataFrame:
     """Add ``name`` = 1, 2, ... per group in ``order_col`` order, as
     ``row_number`` would, without sending a group to one task."""
-    ranged = _with_range(df, order_col, width)
-    w = Window.partitionBy(*group_cols, _BKT).orderBy(order_col)
+    ranged, keys = _with_range(df, group_cols, order_col, width)
+    w = Window.partitionBy(*keys, _BKT).orderBy(order_col)
     body = ranged.withColumn("_rn", F.row_number().over(w))
-    counts = ranged.groupBy(*group_cols, _BKT).agg(F.count(F.lit(1)).alias("_n"))
-    ws = (Window.partitionBy(*group_cols).orderBy(_BKT)
+    counts = ranged.groupBy(*keys, _BKT).agg(F.count(F.lit(1)).alias("_n"))
+    ws = (Window.partitionBy(*keys).orderBy(_BKT)
           .rowsBetween(Window.unboundedPreceding, -1))
-    counts = counts.select(*group_cols, _BKT,
+    counts = counts.select(*keys, _BKT,
                            F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_before"))
-    out = _join_summary(body, counts, group_cols)
+    out = _join_summary(body, counts, keys)
     return out.select(*df.columns,
                       (F.col("_before") + F.col("_rn")).cast("bigint").alias(name))
 
