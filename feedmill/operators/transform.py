@@ -92,14 +92,18 @@ def classify_keys(keys: DataFrame, posts: DataFrame) -> DataFrame:
                           .otherwise(F.lit("insert")))
 
 
-def serials_for(new_keys: DataFrame, posts: DataFrame, order: list[Column]) -> DataFrame:
+def serials_for(new_keys: DataFrame, posts: DataFrame, order: list[Column],
+                last_serial: int | None = None) -> DataFrame:
     """``new_keys`` with ``sl_no`` continuing the post table's sequence:
-    exactly ``max + 1 .. max + n``, in ``order``, the same on every rerun."""
-    last = posts.select(F.coalesce(F.max("sl_no"), F.lit(0))).scalar()
+    exactly ``max + 1 .. max + n``, in ``order``, the same on every rerun.
+    ``last_serial`` gives the maximum when the caller keeps it."""
+    last = (F.lit(last_serial) if last_serial is not None
+            else posts.select(F.coalesce(F.max("sl_no"), F.lit(0))).scalar())
     return global_row_number(new_keys, order, "sl_no", start=last)
 
 
-def post_changes(keys: DataFrame, posts: DataFrame, run_ts: Column) -> DataFrame:
+def post_changes(keys: DataFrame, posts: DataFrame, run_ts: Column,
+                 last_serial: int | None = None) -> DataFrame:
     """Rows a clean upsert writes, with ``op``: every post row whose key the
     batch delivers gets the key's title and ``run_ts`` (serial kept); every
     key without a row gets a new row and serial."""
@@ -109,7 +113,7 @@ def post_changes(keys: DataFrame, posts: DataFrame, run_ts: Column) -> DataFrame
         run_ts.cast("timestamp_ntz").alias("process_ts"), F.lit("update").alias("op"))
     fresh = keys.join(p.select(*KEY), KEY, "left_anti")
     inserted = serials_for(fresh.select(*KEY, "post_title"), posts,
-                           [F.col("post_id"), F.col("user_id")]).select(
+                           [F.col("post_id"), F.col("user_id")], last_serial).select(
         "sl_no", "post_id", "post_title", "user_id",
         run_ts.cast("timestamp_ntz").alias("process_ts"), F.lit("insert").alias("op"))
     return updated.unionByName(inserted)
@@ -141,7 +145,8 @@ class CleanBatch:
 
     @classmethod
     def from_staging(cls, pending: DataFrame, staging: DataFrame, users: DataFrame,
-                     posts: DataFrame, run_ts: Column) -> "CleanBatch":
+                     posts: DataFrame, run_ts: Column,
+                     last_serial: int | None = None) -> "CleanBatch":
         """Plan the run's writes from its staging table."""
         records = staging.where(F.col("pos").isNotNull())
         accepted = staging.where(F.col("reason").isNull())
@@ -149,7 +154,7 @@ class CleanBatch:
         return cls(pending=pending, records=records, accepted=accepted,
                    rejects=refused(staging), keys=keys,
                    new_users=new_users(accepted, users),
-                   post_changes=post_changes(keys, posts, run_ts))
+                   post_changes=post_changes(keys, posts, run_ts, last_serial))
 
 
 def clean_batch(raw: DataFrame, users: DataFrame, posts: DataFrame, run_ts: Column,
