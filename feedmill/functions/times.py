@@ -21,6 +21,12 @@ def ntz_literal(value: dt.datetime | str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def coerce_timestamp(value: Column) -> Column:
+    """A processing time as ``timestamp_ntz``; text that does not parse
+    becomes NULL instead of failing the query."""
+    return value.try_cast("timestamp_ntz")
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """``end - start`` in whole microseconds."""
     return F.timestamp_diff("MICROSECOND", start, end)
