@@ -16,9 +16,11 @@ EPOCH = dt.datetime(1970, 1, 1)
 
 
 def ntz_literal(value: dt.datetime | str) -> Column:
+    """A ``timestamp_ntz`` literal.  It is built from ISO text, so neither
+    the Python process's nor the session's time zone shifts it."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def coerce_timestamp(value: Column) -> Column:
@@ -44,8 +46,8 @@ def hours_between(start: Column, end: Column) -> Column:
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Second boundaries crossed from ``start`` to ``end``, as the run log
     counts a run's duration."""
-    return (F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), end)
-            - F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), start))
+    return (F.timestamp_diff("SECOND", ntz_literal(EPOCH), end)
+            - F.timestamp_diff("SECOND", ntz_literal(EPOCH), start))
 
 
 def plus_micros(ts: Column, micros: Column) -> Column:
@@ -62,12 +64,12 @@ def name_epoch_seconds(path: Column, whole_name: bool = False) -> Column:
 def name_time(path: Column, whole_name: bool = False) -> Column:
     """UTC time encoded in a feed file name, NULL for other names."""
     micros = F.try_multiply(name_epoch_seconds(path, whole_name), F.lit(1_000_000))
-    return plus_micros(F.lit(EPOCH).cast("timestamp_ntz"), micros)
+    return plus_micros(ntz_literal(EPOCH), micros)
 
 
 def batch_file_name(ts: Column) -> Column:
     """``data_<epoch seconds>.json`` for a batch taken at ``ts``."""
-    seconds = F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
+    seconds = F.timestamp_diff("SECOND", ntz_literal(EPOCH), ts)
     return F.format_string("data_%d.json", seconds)
 
 

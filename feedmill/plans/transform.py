@@ -157,11 +157,11 @@ def replay_runs_by_schedule(spark: SparkSession, folder: str,
     run that first saw each key."""
     raw = raw_docs(spark, folder)
     step = minutes * 60 * 1_000_000
-    micros = F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"),
+    micros = F.timestamp_diff("MICROSECOND", ntz_literal(dt.datetime(1970, 1, 1)),
                               F.col("insert_ts"))
     run_micros = F.call_function("div", micros + F.lit(step - 1), F.lit(step)) * F.lit(step)
     runs = raw.withColumn("run_ts", F.timestamp_add(
-        "MICROSECOND", run_micros, F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")))
+        "MICROSECOND", run_micros, ntz_literal(dt.datetime(1970, 1, 1))))
     acc = accepted_records(flatten_records(runs, keep=["run_ts"]))
     order = F.struct("run_ts", "raw_id", "pos")
     keys = acc.groupBy("post_id", "user_id").agg(
