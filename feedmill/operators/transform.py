@@ -6,7 +6,7 @@ Two sets of rules are offered.
   uncastable id or a null id are rejected with a reason; a new user takes the
   name and city of its first record by ``(raw_id, pos)``; a post key takes
   the title of its last record; known users never change.
-* **strict** (``*_strict``): the original procedure's semantics — staging
+* **strict** (``strict_*``): set-based SQL procedure semantics — staging
   keeps every castable record, users are deduplicated on all three columns
   and filtered with a null-aware ``NOT IN``, the merge source is deduplicated
   on whole rows, and one uncastable id or an ambiguous match fails the run.
@@ -237,7 +237,7 @@ def step_counts(batch: CleanBatch) -> DataFrame:
 # --------------------------------------------------------------- strict rules
 
 def strict_staging(pending: DataFrame) -> DataFrame:
-    """Staging rows under the original rules: every castable record, a JSON
+    """Staging rows under strict rules: every castable record, a JSON
     null element giving an all-null row."""
     return flatten_records(pending).where(F.col("castable"))
 
@@ -268,7 +268,7 @@ def strict_conflicts(source: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def strict_upsert(staged: DataFrame, posts: DataFrame, run_ts: Column) -> DataFrame:
-    """The post table after the original merge, failing on an ambiguous
+    """The post table after the strict merge, failing on an ambiguous
     match: matched rows take the source title and ``run_ts``; each unmatched
     source row inserts a row, null keys included."""
     source = strict_merge_source(staged)
@@ -297,7 +297,7 @@ def strict_upsert(staged: DataFrame, posts: DataFrame, run_ts: Column) -> DataFr
 
 def strict_outcome(raw: DataFrame, posts: DataFrame) -> DataFrame:
     """Status, documents, documents left claimed and the returned message of
-    one run under the original rules."""
+    one run under strict rules."""
     pending = pending_documents(raw)
     records = flatten_records(pending)
     documents = pending.select(F.count(F.lit(1))).scalar()

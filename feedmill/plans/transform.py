@@ -1,6 +1,6 @@
 """The transform as queries: what one clean run over the pending documents
-would write, the run itself against a table store, and the original strict
-rules for comparison.
+would write, the run itself against a table store, and the strict rules
+for comparison.
 
 Lazy views (``process_pending_users``, ``process_pending_rejects``,
 ``process_pending_run_log``, ``classify_merge_rows``, ``assign_post_serials``,
@@ -133,19 +133,19 @@ def raw_change_feed(spark: SparkSession, folder: str, run_ts: dt.datetime = RUN_
 
 
 def process_batch_reference_outcome(spark: SparkSession, folder: str) -> DataFrame:
-    """One run's outcome under the original strict rules."""
+    """One run's outcome under strict rules."""
     return tr.strict_outcome(raw_docs(spark, folder), post_fact(spark, folder))
 
 
 def insert_new_users_reference(spark: SparkSession, folder: str) -> DataFrame:
-    """Users the original insert step adds (all-column dedup, ``NOT IN``)."""
+    """Users the strict insert step adds (all-column dedup, ``NOT IN``)."""
     staged = tr.strict_staging(tr.pending_documents(raw_docs(spark, folder)))
     return tr.strict_new_users(staged, user_dim(spark, folder))
 
 
 def upsert_posts_reference(spark: SparkSession, folder: str,
                            run_ts: dt.datetime = RUN_TIME) -> DataFrame:
-    """The post table after the original whole-row-dedup merge."""
+    """The post table after the strict whole-row-dedup merge."""
     staged = tr.strict_staging(tr.pending_documents(raw_docs(spark, folder)))
     return tr.strict_upsert(staged, post_fact(spark, folder), ntz_literal(run_ts))
 
