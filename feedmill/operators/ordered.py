@@ -22,6 +22,17 @@ from pyspark.sql import functions as F
 from feedmill.session import checkpoint_root
 
 _BKT = "_range"
+ROWS_PER_RANGE = 1 << 16
+
+
+def range_width(df: DataFrame, order_col: str, rows_per_range: int = ROWS_PER_RANGE) -> int:
+    """A range width giving about ``rows_per_range`` rows per range if the
+    ordering values were spread evenly, so sparse keys do not make one
+    range per row."""
+    lo, hi, n = df.select(F.min(order_col), F.max(order_col), F.count(order_col)).first()
+    if not n:
+        return 1
+    return max(1, -(-(int(hi) - int(lo) + 1) * rows_per_range // n))
 
 
 def _with_range(df: DataFrame, group_cols: Sequence[str], order_col: str,
@@ -48,14 +59,17 @@ def _join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def with_neighbors(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                   value_cols: Sequence[str], width: int = 1 << 16,
+                   value_cols: Sequence[str], width: int | None = None,
                    prev_prefix: str | None = "prev_",
                    next_prefix: str | None = "next_") -> DataFrame:
     """Add the previous and next row's ``value_cols`` (and ``order_col``)
     within each group in ``order_col`` order, as ``lag``/``lead`` would.
 
-    ``order_col`` must be integral and unique within a group.
+    ``order_col`` must be integral and unique within a group.  ``width``
+    is the range width of the ordering value (derived from the data when
+    not given).
     """
+    width = width or range_width(df, order_col)
     carried = [order_col, *[c for c in value_cols if c != order_col]]
     packed = F.struct(*[F.col(c) for c in carried])
     ranged, keys = _with_range(df, group_cols, order_col, width)
@@ -83,9 +97,10 @@ def with_neighbors(df: DataFrame, group_cols: Sequence[str], order_col: str,
 
 
 def with_group_sequence(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                        name: str, width: int = 1 << 16) -> DataFrame:
+                        name: str, width: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... per group in ``order_col`` order, as
     ``row_number`` would, without sending a group to one task."""
+    width = width or range_width(df, order_col)
     ranged, keys = _with_range(df, group_cols, order_col, width)
     w = Window.partitionBy(*keys, _BKT).orderBy(order_col)
     body = ranged.withColumn("_rn", F.row_number().over(w))

@@ -75,8 +75,10 @@ def rebuild_users_from_raw(spark: SparkSession, folder: str) -> DataFrame:
 def title_edit_history(spark: SparkSession, folder: str) -> DataFrame:
     """Keys delivered with two or more distinct titles, first and last."""
     acc = _accepted(spark, folder)
+    # Distinct titles per key are few, so a set per key is cheaper than a
+    # distinct-count rewrite of the whole aggregation.
     keys = acc.groupBy(*KEY).agg(
-        F.count_distinct("post_title").alias("versions"),
+        F.size(F.collect_set("post_title")).cast("bigint").alias("versions"),
         F.min_by("post_title", _order()).alias("first_title"),
         F.max_by("post_title", _order()).alias("last_title"))
     return keys.where(F.col("versions") >= 2)

@@ -18,9 +18,9 @@ def _rows(seed):
     return [(g, i, rng.choice(["x", "y", None])) for g, i in zip(groups, ids)]
 
 
-@pytest.mark.parametrize("width", [1, 3, 17, 1000])
+@pytest.mark.parametrize("width", [1, 3, 17, 1000, None])
 def test_neighbors_and_sequence_match_windows(spark, width):
-    df = spark.createDataFrame(_rows(width), "g string, k long, v string")
+    df = spark.createDataFrame(_rows(width or 0), "g string, k long, v string")
     w = Window.partitionBy("g").orderBy("k")
     want = df.select("g", "k", F.lag("v").over(w).alias("prev_v"), F.lead("v").over(w).alias("next_v"),
                      F.lag("k").over(w).alias("prev_k"), F.lead("k").over(w).alias("next_k"),
