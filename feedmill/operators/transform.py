@@ -63,10 +63,18 @@ def first_seen_users(accepted: DataFrame) -> DataFrame:
     return first.select("user_id", "u.user_name", "u.user_city")
 
 
+def _known_keys(batch: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys of ``batch`` that ``table`` holds.  The large table is reduced by a
+    semi join against the batch's keys (a small side adaptive execution can
+    broadcast), so it is never shuffled whole for a batch-sized question."""
+    return table.select(*keys).join(batch.select(*keys), keys, "left_semi").distinct()
+
+
 def new_users(accepted: DataFrame, users: DataFrame) -> DataFrame:
     """Users of the batch whose id the dimension does not hold yet."""
-    known = users.select("user_id").where(F.col("user_id").isNotNull())
-    return first_seen_users(accepted).join(known, "user_id", "left_anti").select(*USER_COLUMNS)
+    first = first_seen_users(accepted)
+    known = _known_keys(first, users.where(F.col("user_id").isNotNull()), ["user_id"])
+    return first.join(known, "user_id", "left_anti").select(*USER_COLUMNS)
 
 
 def key_titles(accepted: DataFrame) -> DataFrame:
@@ -111,7 +119,7 @@ def post_changes(keys: DataFrame, posts: DataFrame, run_ts: Column,
     updated = p.join(keys.select(*KEY, "post_title"), KEY).select(
         "sl_no", "post_id", "post_title", "user_id",
         run_ts.cast("timestamp_ntz").alias("process_ts"), F.lit("update").alias("op"))
-    fresh = keys.join(p.select(*KEY), KEY, "left_anti")
+    fresh = keys.join(_known_keys(keys, p, KEY), KEY, "left_anti")
     inserted = serials_for(fresh.select(*KEY, "post_title"), posts,
                            [F.col("post_id"), F.col("user_id")], last_serial).select(
         "sl_no", "post_id", "post_title", "user_id",
@@ -284,7 +292,7 @@ def strict_upsert(staged: DataFrame, posts: DataFrame, run_ts: Column) -> DataFr
         F.when(hit, F.col("new_title")).otherwise(F.col("post_title")).alias("post_title"),
         "user_id",
         F.when(hit, run_ts.cast("timestamp_ntz")).otherwise(F.col("process_ts")).alias("process_ts"))
-    fresh = source.join(_keyed(posts).select(*KEY), KEY, "left_anti")
+    fresh = source.join(_known_keys(source, _keyed(posts), KEY), KEY, "left_anti")
     order = [F.col(c).asc_nulls_first() for c in
              ("post_id", "user_id", "post_title", "user_name", "user_city")]
     inserted = serials_for(fresh, posts, order).select(
