@@ -217,3 +217,12 @@ def test_replaying_a_batch_changes_nothing(spark, scratch_dir):
     run_transform(store, RUN, batch_id=1)
     assert sorted(map(tuple, store.posts().collect())) == before
     assert store.users().count() == 6
+
+
+def test_snapshot_folds_runs_into_a_new_base(spark, scratch_dir):
+    store, _ = _store(spark, scratch_dir, raw_docs=raw_rows(SAMPLE))
+    run_transform(store, RUN)
+    fresh = store.snapshot(f"{scratch_dir}/snap")
+    assert sorted(map(tuple, fresh.posts().collect())) == sorted(map(tuple, store.posts().collect()))
+    assert fresh.users().count() == 6 and fresh.raw().first().sync_ind == "Y"
+    assert run_transform(fresh, RUN) == ""
