@@ -24,20 +24,10 @@ REJECT_REASONS = ["not_array", "not_object", "bad_post_id", "null_post_id",
                   "bad_user_id", "null_user_id"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan gives fewer input
-    partitions than that (few large files); large inputs already come in
-    many splits and are left alone, so no shuffle is added at scale."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def parsed_documents(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw rows with ``doc`` (the parsed variant, NULL if unparsable) and
     ``elements`` (its top-level array, NULL if it is not an array)."""
-    texts = spread(raw.select(F.col("id").alias("raw_id"), *keep, "json_file"))
+    texts = raw.select(F.col("id").alias("raw_id"), *keep, "json_file")
     doc = F.try_parse_json(F.col("json_file"))
     return texts.select("raw_id", *keep, doc.alias("doc")).withColumn(
         "elements", F.try_variant_get(F.col("doc"), "$", "array<variant>"))
@@ -124,7 +114,7 @@ def staging_rows(raw: DataFrame) -> DataFrame:
     ``not_array``); ``payload`` is the element's (or document's) JSON text
     for refused items.  Empty arrays give no rows.
     """
-    texts = spread(raw.select(F.col("id").alias("raw_id"), "filename", "json_file"))
+    texts = raw.select(F.col("id").alias("raw_id"), "filename", "json_file")
     docs = texts.withColumn("elements", F.try_variant_get(
         F.try_parse_json(F.col("json_file")), "$", "array<variant>"))
     exploded = docs.select("raw_id", "filename", "json_file", "elements",
