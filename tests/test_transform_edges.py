@@ -226,3 +226,21 @@ def test_snapshot_folds_runs_into_a_new_base(spark, scratch_dir):
     assert sorted(map(tuple, fresh.posts().collect())) == sorted(map(tuple, store.posts().collect()))
     assert fresh.users().count() == 6 and fresh.raw().first().sync_ind == "Y"
     assert run_transform(fresh, RUN) == ""
+
+
+@pytest.mark.parametrize("step, replay", [
+    *[(s, True) for s in ("claim", "staging", "rejects", "users", "posts", "complete")],
+    ("users", False), ("complete", False)])
+def test_retry_after_a_failure_at_any_step_converges(spark, scratch_dir, step, replay):
+    docs = raw_rows(SAMPLE, doc(post(11, "late", 7, "P7", "T7"), post("bad", "x", 1, "P", "T")))
+    clean, _ = _store(spark, f"{scratch_dir}/clean", raw_docs=docs)
+    run_transform(clean, RUN)
+    store, _ = _store(spark, f"{scratch_dir}/crash", raw_docs=docs)
+    assert run_transform(store, RUN, batch_id=1, fail_after=step).startswith("Failed: ")
+    # Retry as a replay of the same batch, or as the next scheduled run.
+    assert run_transform(store, RUN, batch_id=1 if replay else None) == "Processed 2 rows"
+    for table in ("posts", "users"):
+        got = sorted(map(tuple, getattr(store, table)().collect()), key=repr)
+        assert got == sorted(map(tuple, getattr(clean, table)().collect()), key=repr)
+    assert {r.sync_ind for r in store.raw().collect()} == {"Y"}
+    assert store.rejects().select("raw_id", "pos", "reason").distinct().count() == 1
