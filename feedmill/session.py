@@ -53,7 +53,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "set spark.checkpoint.dir to a shared folder; it holds "
                 "checkpoints and job state")
         root = tempfile.mkdtemp(prefix="feedmill-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
