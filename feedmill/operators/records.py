@@ -33,7 +33,8 @@ def parsed_documents(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "elements", F.try_variant_get(F.col("doc"), "$", "array<variant>"))
 
 
-def _record_fields(e: Column) -> dict[str, Column]:
+def record_fields(e: Column) -> dict[str, Column]:
+    """The typed fields of one feed element, with the uncastable flags."""
     post_id, post_bad = cast_id(e, "$.postId")
     user_id, user_bad = cast_id(e, "$.user.userId")
     obj = is_object(e)
@@ -61,7 +62,7 @@ def flatten_records(raw: DataFrame, keep: Sequence[str] = (),
     docs = parsed_documents(raw, keep)
     exploded = docs.select("raw_id", *keep,
                            F.posexplode("elements").alias("pos", "element"))
-    fields = _record_fields(F.col("element"))
+    fields = record_fields(F.col("element"))
     cols = [F.col("raw_id"), F.col("pos").cast("int").alias("pos")]
     cols += [fields[c].alias(c) for c in RECORD_COLUMNS[2:]]
     cols += [F.col(k) for k in keep]
@@ -120,7 +121,7 @@ def staging_rows(raw: DataFrame) -> DataFrame:
     exploded = docs.select("raw_id", "filename", "json_file", "elements",
                            F.posexplode_outer("elements").alias("pos", "element"))
     exploded = exploded.where(F.col("elements").isNull() | (F.size("elements") > 0))
-    fields = _record_fields(F.col("element"))
+    fields = record_fields(F.col("element"))
     not_array = F.col("elements").isNull()
     typed = exploded.select(
         "raw_id", F.col("pos").cast("int").alias("pos"), "filename", "json_file", "element",

@@ -39,20 +39,31 @@ def flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_issue_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """How many feed elements show each kind of dirt, in one pass."""
-    raw = raw_docs(spark, folder)
-    records = flatten_records(raw, with_element=True)
+    """How many feed elements show each kind of dirt, in one pass over the
+    documents: elements and non-array documents are counted by the same
+    aggregation."""
+    docs = parsed_documents(raw_docs(spark, folder))
+    exploded = docs.select("elements", F.posexplode_outer("elements").alias("pos", "element"))
+    real = F.col("pos").isNotNull()
+    records = exploded.select("*", *[
+        F.when(real, c).alias(n) for n, c in _element_fields().items()])
     flags = issue_flags(records)
-    counts = records.agg(*[F.count_if(flag).alias(name) for name, flag in flags.items()])
-    not_array = parsed_documents(raw).select(
-        F.count_if(F.col("elements").isNull())).scalar()
-    profile = counts.select(not_array.alias("not_array"), *flags)
-    stacked = profile.select(F.explode(F.array(*[
+    counts = records.agg(
+        F.count_if(F.col("elements").isNull()).alias("not_array"),
+        *[F.count_if(real & flag).alias(name) for name, flag in flags.items()])
+    stacked = counts.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("issue"), F.col(n).cast("bigint").alias("elements"))
-        for n in profile.columns])).alias("row")).select("row.*")
+        for n in counts.columns])).alias("row")).select("row.*")
     return stacked.where(F.col("elements") > 0)
 
 
+def _element_fields() -> dict[str, Column]:
+    from feedmill.operators.records import record_fields
+    fields = record_fields(F.col("element"))
+    return {"is_object": fields["is_object"], "post_title": fields["post_title"],
+            "post_id_uncastable": fields["_post_bad"], "user_id_uncastable": fields["_user_bad"]}
+
+
 def rebuild_posts_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Post content rebuilt from every raw document with clean rules."""
     acc = _accepted(spark, folder)
@@ -121,19 +132,20 @@ def user_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Stored users whose deliveries carry names or cities the insert-only
     dimension never took."""
     acc = _accepted(spark, folder)
-    # One aggregation over the records; everything below reads its output.
     pairs = acc.groupBy("user_id", "user_name", "user_city").agg(
         F.max(_order()).alias("last_at"))
     stored = user_dim(spark, folder).where(F.col("user_id").isNotNull())
-    s = stored.select(*[F.col(c).alias(f"s_{c}") for c in stored.columns])
+    s = (stored.select(*[F.col(c).alias(f"s_{c}") for c in stored.columns]).distinct()
+         .withColumn("_stored", F.lit(True)))
     cond = [pairs[c].eqNullSafe(s[f"s_{c}"]) for c in ("user_id", "user_name", "user_city")]
-    unstored = (pairs.join(s, cond, "left_anti").groupBy("user_id")
-                .agg(F.count(F.lit(1)).alias("unstored_pairs")))
-    seen = pairs.groupBy("user_id").agg(
+    # One pass over the pairs: each is marked stored or not, then counted.
+    marked = pairs.join(s, cond, "left")
+    per_user = marked.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("seen_pairs"),
+        F.count_if(F.col("_stored").isNull()).alias("unstored_pairs"),
         F.max_by(F.struct("user_name", "user_city"), F.col("last_at")).alias("last"))
     stored_rows = stored.groupBy("user_id").agg(F.count(F.lit(1)).alias("stored_rows"))
-    return (stored_rows.join(unstored, "user_id").join(seen, "user_id")
+    return (stored_rows.join(per_user.where(F.col("unstored_pairs") > 0), "user_id")
             .select("user_id", "stored_rows", "seen_pairs", "unstored_pairs",
                     F.col("last.user_name").alias("last_name"),
                     F.col("last.user_city").alias("last_city")))

@@ -21,10 +21,10 @@ from feedmill.functions.times import ntz_literal
 from feedmill.operators import activity as act
 from feedmill.operators import transform as tr
 from feedmill.operators.ordered import global_row_number
-from feedmill.operators.records import accepted_records, flatten_records
+from feedmill.operators.records import accepted_records, flatten_records, staging_rows
 from feedmill.pipeline import DEFAULT_PROCEDURE, run_loader, run_transform
 from feedmill.schemas import DONE
-from feedmill.session import scratch_path
+from feedmill.session import checkpoint_root, scratch_path
 from feedmill.sources.tables import landed_files, post_fact, raw_docs, run_log, user_dim
 from feedmill.store import TableStore
 
@@ -38,8 +38,14 @@ def open_store(spark: SparkSession, folder: str) -> TableStore:
 
 
 def _plan(spark: SparkSession, folder: str, run_ts: dt.datetime = RUN_TIME) -> tr.CleanBatch:
-    return tr.clean_batch(raw_docs(spark, folder), user_dim(spark, folder),
-                          post_fact(spark, folder), ntz_literal(run_ts))
+    """Plan one clean run.  The pending documents' staging rows are parsed
+    once and checkpointed, as the job writes its staging table, so every
+    view of the run reads them instead of parsing again."""
+    raw = raw_docs(spark, folder)
+    checkpoint_root(spark)
+    staging = staging_rows(tr.pending_documents(raw)).checkpoint(eager=True)
+    return tr.clean_batch(raw, user_dim(spark, folder), post_fact(spark, folder),
+                          ntz_literal(run_ts), staging=staging)
 
 
 def process_pending_users(spark: SparkSession, folder: str) -> DataFrame:
