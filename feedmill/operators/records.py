@@ -24,10 +24,27 @@ REJECT_REASONS = ["not_array", "not_object", "bad_post_id", "null_post_id",
                   "bad_user_id", "null_user_id"]
 
 
+# Inputs of at most this many splits (about 2 GB at the default split size)
+# are spread over the cores before parsing; larger ones already are.
+NARROW_INPUT_SPLITS = 16
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input (a few large files) over the cores before the
+    CPU-heavy parsing.  Only inputs of at most ``NARROW_INPUT_SPLITS``
+    splits are moved, so the shuffle this adds is bounded; wide inputs are
+    left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits < cores and splits <= NARROW_INPUT_SPLITS:
+        return df.repartition(min(cores, splits * 32))
+    return df
+
+
 def parsed_documents(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw rows with ``doc`` (the parsed variant, NULL if unparsable) and
     ``elements`` (its top-level array, NULL if it is not an array)."""
-    texts = raw.select(F.col("id").alias("raw_id"), *keep, "json_file")
+    texts = spread(raw.select(F.col("id").alias("raw_id"), *keep, "json_file"))
     doc = F.try_parse_json(F.col("json_file"))
     return texts.select("raw_id", *keep, doc.alias("doc")).withColumn(
         "elements", F.try_variant_get(F.col("doc"), "$", "array<variant>"))
@@ -115,7 +132,7 @@ def staging_rows(raw: DataFrame) -> DataFrame:
     ``not_array``); ``payload`` is the element's (or document's) JSON text
     for refused items.  Empty arrays give no rows.
     """
-    texts = raw.select(F.col("id").alias("raw_id"), "filename", "json_file")
+    texts = spread(raw.select(F.col("id").alias("raw_id"), "filename", "json_file"))
     docs = texts.withColumn("elements", F.try_variant_get(
         F.try_parse_json(F.col("json_file")), "$", "array<variant>"))
     exploded = docs.select("raw_id", "filename", "json_file", "elements",
