@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.times import ntz_literal
 from feedmill.operators.ordered import with_group_sequence, with_neighbors
 from feedmill.schemas import FAILED, STARTED, SUCCESS
 
@@ -48,7 +49,9 @@ def run_history(log: DataFrame, name: str, window_hours: int = 1) -> DataFrame:
     """Runs of instance ``name`` that started within ``window_hours`` before
     the instance's latest log row."""
     own = log.where(F.col("procedure_name") == F.lit(name))
-    now = own.select(F.max("run_timestamp")).scalar()
+    # One value, read once: the window's end as a literal for the plan.
+    latest = own.select(F.max("run_timestamp")).first()[0]
+    now = ntz_literal(latest) if latest is not None else F.lit(None).cast("timestamp_ntz")
     since = F.timestamp_add("HOUR", F.lit(-window_hours), now)
     runs = paired_runs(own)
     return runs.where((F.col("started_at") >= since) & (F.col("started_at") <= now)).select(
