@@ -109,14 +109,10 @@ def reject_reason(records: DataFrame) -> Column:
             .when(records["user_id"].isNull(), F.lit("null_user_id")))
 
 
-def rejected_items(raw: DataFrame) -> DataFrame:
-    """Everything a clean run over ``raw`` refuses, with the reason: one row
-    per document that is not a JSON array (``pos`` NULL) and one per array
-    element that is not accepted."""
-    return refused(staging_rows(raw))
-
-
 def refused(staging: DataFrame) -> DataFrame:
+    """Everything a clean run refuses, from its staging rows: one row per
+    document that is not a JSON array (``pos`` NULL) and one per array
+    element that is not accepted, with the reason."""
     return staging.where(F.col("reason").isNotNull()).select(
         "raw_id", "pos", "filename", "reason", "payload")
 

@@ -20,10 +20,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], TABLES[name])
-
-
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_files")
 

@@ -244,3 +244,13 @@ def test_retry_after_a_failure_at_any_step_converges(spark, scratch_dir, step, r
         assert got == sorted(map(tuple, getattr(clean, table)().collect()), key=repr)
     assert {r.sync_ind for r in store.raw().collect()} == {"Y"}
     assert store.rejects().select("raw_id", "pos", "reason").distinct().count() == 1
+
+
+def test_claim_and_completion_move_only_the_right_documents(spark):
+    raw = spark.createDataFrame(raw_rows("[]", "[]", "[]"), "id long, json_file string, "
+                                "filename string, sync_ind string, insert_ts timestamp_ntz")
+    raw = raw.withColumn("sync_ind", F.element_at(F.array(F.lit("N"), F.lit("P"), F.lit("Y")),
+                                                  F.col("id").cast("int")))
+    claimed = {r.id: r.sync_ind for r in tr.mark_claimed(raw).collect()}
+    done = {r.id: r.sync_ind for r in tr.mark_done(raw).collect()}
+    assert claimed == {1: "P", 2: "P", 3: "Y"} and done == {1: "Y", 2: "Y", 3: "Y"}
