@@ -15,10 +15,10 @@ from feedmill.llm.huffman import read_token_files, write_token_files
 from feedmill.llm.language import identify_language, learn_profiles
 from feedmill.llm.licenses import scan_licenses
 from feedmill.llm.line_frequency import judge_lines
-from feedmill.llm.packing import pack_documents
+from feedmill.llm.packing import place, token_pieces
 from feedmill.llm.sharding import shuffle_into_shards
 from feedmill.llm.simhash import near_duplicates
-from feedmill.llm.storage import corpus_table, scratch_path
+from feedmill.llm.storage import corpus_table, scratch_path, stored
 from feedmill.llm.token_counts import count_tokens
 from feedmill.llm.tokens import tokenizer_file
 from feedmill.llm.toxicity import learn_toxicity, score_toxicity
@@ -36,8 +36,10 @@ def _fold(n: int) -> Column:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in training sequences of 2048 tokens."""
-    pieces = pack_documents(corpus_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER), SEQUENCE_TOKENS)
-    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = stored(token_pieces(corpus_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER), SEQUENCE_TOKENS), "pieces")
+    # Checksums take the place of ids before the pieces are shuffled.
+    placed = place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import accumulate
 from pathlib import Path
 
 import regex
@@ -21,19 +22,11 @@ from pyspark.sql import functions as F
 
 from feedmill.executors import ship_by_value
 from feedmill.llm.texts import with_result
-from feedmill.llm.tokens import worker_memory
+from feedmill.llm.tokens import COMMON, Known, byte_characters, worker_memory
 
 ship_by_value(__name__)
 
-CACHED_WORDS = 500_000
-
-
-def byte_characters() -> list[str]:
-    """The character that stands for each byte in byte-level vocabularies:
-    printable Latin-1 for itself, the others from U+0100 on."""
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [b for b in range(256) if b not in plain]
-    return [chr(b) if b in plain else chr(0x100 + others.index(b)) for b in range(256)]
+CACHED_WORDS = 600_000
 
 
 class PrefixCounter:
@@ -49,37 +42,82 @@ class PrefixCounter:
         self.end = model.get("end_of_word_suffix")
         if model["type"] != "BPE" or not self.end:
             raise ValueError("prefix counts need a BPE tokenizer with word ends")
-        self.normalize = Tokenizer.from_str(tokenizer_json).normalizer.normalize_str
+        self.normalizer = Tokenizer.from_str(tokenizer_json).normalizer.normalize_str
         split = next(p for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.pretokens = regex.compile(split["pattern"]["Regex"])
+        pattern = regex.compile(split["pattern"]["Regex"])
+        self.pretokens, self.pretoken_matches = pattern.findall, pattern.finditer
         special = "|".join(regex.escape(t["content"]) for t in parts["added_tokens"])
         self.special = regex.compile(f"({special})") if special else None
         self.vocabulary = model["vocab"]
-        self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): n for n, m in enumerate(model["merges"])}
         self.longest = max(map(len, self.vocabulary))
         self.bytes = byte_characters()
-        self.neighbours: dict[tuple[str, str], bool] = {}
-        self.totals: dict[str, int] = {}
-
-    def _symbols(self, token: str) -> list[str]:
-        if token.endswith(self.end):
-            plain = token[:-len(self.end)]
-            return [*plain[:-1], plain[-1] + self.end]
-        return list(token)
+        # Rank of every merge, and the merge that makes each token.
+        self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): n for n, m in enumerate(model["merges"])}
+        self.parts = {left + right: (left, right) for left, right in reversed(self.ranks)}
+        self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
+        self.neighbours = Known(lambda pair: self._stay(*pair))
+        self.words, self.totals = Known(self._word_total), Known(self._piece_total)
+
+    def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
+        """What stands at one end of a token (side 0: its start) while it is being
+        merged, each with the rank of the merge that ends it."""
+        if (token, side) not in self.edges:
+            steps, end, at = [], float("inf"), token
+            while at in self.parts:
+                steps.append((at, end))
+                end, at = self.ranks[self.parts[at]], self.parts[at][side]
+            self.edges[token, side] = [*reversed([*steps, (at, end)])]
+        return self.edges[token, side]
 
     def _stay(self, left: str, right: str) -> bool:
-        """Whether the merges leave two neighbouring tokens as they are."""
-        key = (left, right)
-        if key not in self.neighbours:
-            tokens = self._symbols(left) + self._symbols(right)
-            while True:
-                ranked = [(self.ranks.get(pair, len(self.ranks)), at) for at, pair in enumerate(zip(tokens, tokens[1:]))]
-                best, at = min(ranked, default=(len(self.ranks), 0))
-                if best == len(self.ranks):
-                    break
-                tokens[at:at + 2] = [tokens[at] + tokens[at + 1]]
-            self.neighbours[key] = tokens == [left, right]
-        return self.neighbours[key]
+        """Whether the merges leave two neighbouring tokens as they are.
+
+        Merges go by rank, and leftmost first among equals.  So both tokens are
+        built up in step, and no merge across their border may come first."""
+        a, b, i, j = self._edge(left, 1), self._edge(right, 0), 0, 0
+        while True:
+            (x, x_ends), (y, y_ends) = a[i], b[j]
+            across = self.ranks.get((x, y))
+            if across is not None and across < x_ends and across <= y_ends:
+                return False
+            if x_ends == y_ends == float("inf"):
+                return True
+            if x_ends <= y_ends:
+                i += 1
+            else:
+                j += 1
+
+    def _open(self, coded: str) -> tuple[list[str], list[int]]:
+        """Last token and count of every prefix, as if the word went on."""
+        known, neighbours, longest = self.vocabulary, self.neighbours, self.longest
+        last, count = [""], [0]
+        for j in range(1, len(coded)):
+            for i in range(j - longest if j > longest else 0, j):
+                token = coded[i:j]
+                if token in known:
+                    if not i or neighbours[last[i], token]:
+                        last.append(token)
+                        count.append(count[i] + 1)
+                        break
+        return last, count
+
+    def _closed(self, coded: str, j: int, last: list[str], count: list[int]) -> int:
+        """Count of the first ``j`` characters as a word that ends there."""
+        for i in range(max(0, j - self.longest), j):
+            token = coded[i:j] + self.end
+            if token in self.vocabulary and (not i or self._stay(last[i], token)):
+                return count[i] + 1
+        raise ValueError(f"the vocabulary cannot spell {coded[:j]!r}")
+
+    def _coded(self, word: str) -> str:
+        return word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.bytes)
+
+    def _run(self, word: str) -> list[int]:
+        """Counts at prefixes of 1, 2, ... characters, each a word of its own."""
+        coded = self._coded(word)
+        last, count = self._open(coded)
+        ends = accumulate(len(c.encode()) for c in word)
+        return [self._closed(coded, j, last, count) for j in ends]
 
     def _word(self, word: str) -> list[int]:
         """Counts at prefixes of 1, 2, ... characters of one pre-token."""
@@ -88,34 +126,25 @@ class PrefixCounter:
             return [self._run("'")[0], self._run("'")[0] + self._run(word[1])[0], self._run(word)[-1]]
         return self._run(word)
 
-    def _run(self, word: str) -> list[int]:
-        coded = "".join(self.bytes[b] for b in word.encode())
-        # last[j], count[j]: last token and count of the first j bytes, without a word end.
-        last, count, counts, at = [""], [0], [], 0
-        ends = set()
-        for c in word:
-            at += len(c.encode())
-            ends.add(at)
-        for j in range(1, len(coded) + 1):
-            first = max(0, j - self.longest)
-            for i in range(first, j):
-                token = coded[i:j]
-                if token in self.vocabulary and (not i or self._stay(last[i], token)):
-                    last.append(token)
-                    count.append(count[i] + 1)
-                    break
-            if j in ends:
-                for i in range(first, j):
-                    token = coded[i:j] + self.end
-                    if token in self.vocabulary and (not i or self._stay(last[i], token)):
-                        counts.append(count[i] + 1)
-                        break
-        return counts
+    def _word_total(self, word: str) -> int:
+        """Count of one whole pre-token."""
+        coded = self._coded(word)
+        return self._closed(coded, len(coded), *self._open(coded))
+
+    def _piece_total(self, piece: str) -> int:
+        """Count of a piece of text that stands between spaces."""
+        if self.special and self.special.search(piece):
+            return self.prefixes(piece)[-1]
+        return sum(map(self.words.__getitem__, self.pretokens(self.normalize(piece))))
+
+    def normalize(self, text: str) -> str:
+        """The text as the tokenizer sees it; white space may stay as it is."""
+        return text.lower() if COMMON.fullmatch(text) else self.normalizer(text)
 
     def _plain(self, text: str) -> list[int]:
         """Counts at every prefix of normalised text without special tokens."""
         counts, total, at = [], 0, 0
-        for match in self.pretokens.finditer(text):
+        for match in self.pretoken_matches(text):
             counts += [total] * (match.start() - at)
             counts += [total + n for n in self._word(match[0])]
             total, at = counts[-1], match.end()
@@ -136,20 +165,13 @@ class PrefixCounter:
                 counts += [total + c for c in self._plain(before)]
         return counts
 
-    def word_totals(self, words: list[str]) -> list[int]:
-        """Counts of whole words; each distinct word is worked out once."""
-        if len(self.totals) > CACHED_WORDS:
-            self.totals.clear()
-        for word in set(words) - self.totals.keys():
-            counts = self.prefixes(word)
-            self.totals[word] = counts[-1] if counts else 0
-        return list(map(self.totals.__getitem__, words))
-
     def measure(self, text: str | None, budget: int) -> dict:
         """Tokens of the text, and characters (of the normalised text) in its
         longest prefix of at most ``budget`` tokens."""
+        for cache in (self.totals, self.words, self.neighbours):
+            cache.shrink(CACHED_WORDS)
         words = (text or "").split(" ")
-        totals = self.word_totals(words)
+        totals = list(map(self.totals.__getitem__, words))
         n_tokens = sum(totals)
         if n_tokens <= budget:
             return {"n_bytes": len((text or "").encode()), "n_tokens": n_tokens, "fits": None}

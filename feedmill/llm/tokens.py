@@ -2,20 +2,25 @@
 
 Both supported kinds of tokenizer file (byte-level BPE, and BPE with word
 ends) start a new pre-token wherever white space follows something else.  A
-text can therefore be cut before single spaces and its pieces encoded one by
-one.  Words repeat, so each distinct piece goes through the tokenizer once and
-its ids are looked up afterwards; a text with irregular white space is encoded
-whole.  ``PieceEncoder`` refuses a tokenizer for which this does not hold.
+text can therefore be cut before single spaces, and each distinct piece needs
+encoding once.  Pieces of common characters are split into pre-tokens by the
+tokenizer's own pattern, and each distinct pre-token goes through its BPE model
+once.  Everything else (texts with irregular white space, other characters,
+special tokens) goes through the whole tokenizer.  ``PieceEncoder`` refuses a
+tokenizer for which the two ways disagree.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
 import sys
 import types
+from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -28,12 +33,17 @@ from feedmill.executors import ship_by_value
 ship_by_value(__name__)
 
 # Distinct pieces kept per worker process (about 200 bytes each).
-CACHED_PIECES = 400_000
+CACHED_PIECES = 600_000
 # Texts encoded together; bounds what a worker holds besides its Arrow batch.
 TEXTS_AT_ONCE = 64
 
 _IRREGULAR = re.compile(r"\s ")
-_PROBE = "Don't stop!  It's 1234 o'clock,\n\n so: (été) <|endoftext|> x<|endoftext|> ok ok\tno end "
+# ASCII and the letters of Latin-1: in normal form as they are.
+COMMON = re.compile("[\x09-\x0D\x20-\x7E\xC0-\xD6\xD8-\xF6\xF8-\xFF]*")
+_LETTERS = re.compile("[A-Za-z]+")
+# The pattern of byte-level tokenizers, which their files do not spell out.
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PROBE = "Don't stop!  It's 1234 o'clock,\n\n so: (ÉTÉ \u0130\u212a e\u0301) <|endoftext|> x<|endoftext|> ok'RE we've\tno\x1cend² "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,44 +62,88 @@ def worker_memory(key: str, make: Callable[[], object]) -> object:
     return getattr(holder, key)
 
 
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies:
+    printable Latin-1 for itself, the others from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) if b in plain else chr(0x100 + others.index(b)) for b in range(256)}
+
+
+class Known(dict):
+    """A dictionary that works out missing values and keeps them."""
+
+    def __init__(self, work: Callable[[str], object]):
+        self.work = work
+
+    def __missing__(self, key: str) -> object:
+        value = self[key] = self.work(key)
+        return value
+
+    def shrink(self, size: int) -> None:
+        """Forget the newer half once there are more than ``size`` values; what
+        came first tends to be common."""
+        if len(self) > size:
+            for key in list(islice(self, size // 2, None)):
+                del self[key]
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
     def __init__(self, tokenizer_json: str, cached_pieces: int = CACHED_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import regex
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.cached_pieces = cached_pieces
-        self.cache: dict[str, bytes] = {}
-        whole = self._encode([_PROBE])[0]
-        parts = self._encode(re.findall(r"\s*\S+|\s+", _PROBE))
-        if b"".join(parts) != whole:
-            raise ValueError("this tokenizer does not start a new token at white space")
-
-    def _encode(self, texts: Sequence[str]) -> list[bytes]:
+        # Ids of pieces, each with a space before it, and of pre-tokens.
+        self.pieces, self.words = Known(self._spaced), Known(self._word)
+        self.bytes = byte_characters()
+        parts = json.loads(tokenizer_json)
+        steps = (parts["normalizer"] or {}).get("normalizers", [])
+        self.lower = any(step["type"] == "Lowercase" for step in steps)
+        split = [p["pattern"]["Regex"] for p in parts["pre_tokenizer"].get("pretokenizers", []) if p["type"] == "Split"]
+        self.pretokens = regex.compile(split[0] if split else _BYTE_LEVEL).findall
+        self.special = [t["content"] for t in parts["added_tokens"]]
+        probe = re.findall(r"\s*\S+|\s+", _PROBE)
+        if b"".join(map(self._piece, probe)) != self._whole([_PROBE])[0]:
+            raise ValueError("texts cannot be encoded piece by piece with this tokenizer")
+
+    def _whole(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
+    def _word(self, word: str) -> bytes:
+        coded = word if _LETTERS.fullmatch(word) else word.encode().decode("latin-1").translate(self.bytes)
+        return array("I", [t.id for t in self.model.tokenize(coded)]).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        if not COMMON.fullmatch(piece) or any(map(piece.__contains__, self.special)):
+            return self._whole([piece])[0]
+        return b"".join(map(self.words.__getitem__, self.pretokens(piece.lower() if self.lower else piece)))
+
+    def _spaced(self, piece: str) -> bytes:
+        if self.lower and _LETTERS.fullmatch(piece):
+            return self.words[piece.lower()]
+        return self._piece(" " + piece)
+
     def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
-        pieces = []
+        """The ids of each text; a null one has none."""
+        self.pieces.shrink(self.cached_pieces)
+        self.words.shrink(self.cached_pieces)
+        known, out = self.pieces, []
         for text in texts:
             if not text:
-                pieces.append([])
+                out.append(b"")
             elif _IRREGULAR.search(text):
-                pieces.append([text])
+                out.append(self._whole([text])[0])
             else:
                 first, *rest = text.split(" ")
-                pieces.append([first, *map(" ".__add__, rest)])
-        if len(self.cache) > self.cached_pieces:
-            self.cache.clear()
-        known = self.cache
-        whole = {p[0] for p in pieces if len(p) == 1}
-        new = list(set().union(*pieces) - known.keys() - whole)
-        known.update(zip(new, self._encode(new)))
-        longer = list(whole)
-        once = dict(zip(longer, self._encode(longer)))
-        return [once[p[0]] if len(p) == 1 else b"".join(map(known.__getitem__, p)) for p in pieces]
+                out.append(b"".join([self._piece(first), *map(known.__getitem__, rest)]))
+        return out
 
 
 def encoder(tokenizer_json: str) -> PieceEncoder:
