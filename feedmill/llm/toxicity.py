@@ -12,6 +12,7 @@ The classifier is linear over the presence of words and word beginnings.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from feedmill.executors import ship_by_value
 from feedmill.llm.texts import with_result
+from feedmill.llm.tokens import Known
 
 ship_by_value(__name__)
 
@@ -48,19 +50,12 @@ class FeatureFinder:
     """Numbers of the known features that a text has."""
 
     def __init__(self, features: list[str]):
-        self.numbers = {f: n for n, f in enumerate(features)}
-        self.cache: dict[str, tuple[int, ...]] = {}
+        numbers = {f: n for n, f in enumerate(features)}
+        self.of_word = Known(lambda word: tuple(numbers[f] for f in features_of(word) if f in numbers))
 
     def __call__(self, text: str | None) -> list[int]:
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        words, found = words_of(text), set()
-        for word in words - self.cache.keys():
-            self.cache[word] = tuple(self.numbers[f] for f in features_of(word) if f in self.numbers)
-        for numbers in map(self.cache.__getitem__, words):
-            if numbers:
-                found.update(numbers)
-        return sorted(found)
+        self.of_word.shrink(CACHED_WORDS)
+        return sorted(set().union(*filter(None, map(self.of_word.__getitem__, words_of(text)))))
 
 
 class Classifier(NamedTuple):
@@ -74,7 +69,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit(toxic: list[list[int]], unlabelled: list[list[int]], n_features: int, prior: float,
-        steps: int = 600, rate: float = 0.05, decay: float = 1e-3) -> tuple[np.ndarray, float]:
+        steps: int = 600, rate: float = 0.05, decay: float = 2e-4) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk with logistic loss,
     by Adam over the whole sample."""
     def table(rows):
@@ -107,6 +102,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
     labelled ones.  Without toxic examples the classifier scores every text with
     the prior, 0 by default.
     """
+    spark = docs.sparkSession
     marks = labels.select(F.col(doc_id).alias("id"), F.col(toxic).alias("toxic")).where("id IS NOT NULL AND toxic IS NOT NULL")
     if prior is None:
         prior = marks.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
@@ -121,34 +117,42 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
     # At most as many rows as the two bounds say.
     sample = texts.join(F.broadcast(chosen), "id").select("text", "toxic")
 
-    def count(batches):
-        total: dict[str, int] = {}
-        for batch in batches:
-            for x in batch["text"]:
-                for f in {f for w in words_of(x) for f in features_of(w)}:
-                    total[f] = total.get(f, 0) + 1
-        yield pd.DataFrame({"feature": list(total), "n": list(total.values())}, columns=["feature", "n"]).astype({"feature": "object", "n": "int64"})
-
-    features = [r["feature"] for r in sample.where("toxic").mapInPandas(count, "feature string, n long")
-                .groupBy("feature").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_EXAMPLES).select("feature").collect()]
-    features.sort()
-    if not features:
+    def bearers(rows: DataFrame, features_in: Callable[[], Callable[[str | None], Iterable]], kind: str) -> DataFrame:
+        """How many documents have each feature, summed in the tasks first."""
+        def count(batches):
+            find, total = features_in(), {}
+            for batch in batches:
+                for x in batch["text"]:
+                    for f in find(x):
+                        total[f] = total.get(f, 0) + 1
+            if total:
+                yield pd.DataFrame({"feature": list(total), "n": list(total.values())})
+
+        return rows.mapInPandas(count, f"feature {kind}, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+
+    every = bearers(sample.where("toxic"), lambda: lambda x: {f for w in words_of(x) for f in features_of(w)}, "string")
+    features = sorted(r["feature"] for r in every.where(F.col("n") >= LEAST_EXAMPLES).select("feature").collect())
+    sent = spark.sparkContext.broadcast(features)
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    shares = {}
+    for kind in (True, False):
+        shares[kind] = np.zeros(len(features))
+        for r in bearers(sample.where(F.col("toxic") == kind), lambda: FeatureFinder(sent.value), "long").collect():
+            shares[kind][r["feature"]] = r["n"] / sizes[kind]
+    # Features of which most bearers are toxic, by the prior; the others say little.
+    telling = [features[n] for n in np.flatnonzero(prior * shares[True] > 0.5 * shares[False])]
+    if not telling:
         return Classifier([], [], float(np.log(prior / (1 - prior))))
-    sent = docs.sparkSession.sparkContext.broadcast(features)
+    sent = spark.sparkContext.broadcast(telling)
 
     def start():
         find = FeatureFinder(sent.value)
         return lambda some: [find(x) for x in some]
 
     rows = with_result(sample, "text", "found", "array<int>", start).select("toxic", "found").collect()
-    p, u = ([r["found"] for r in rows if r["toxic"] == t] for t in (True, False))
-    in_p, in_u = (np.bincount(np.fromiter((f for r in x for f in r), np.int64), minlength=len(features)) / max(1, len(x)) for x in (p, u))
-    # Features of which most bearers are toxic, by the prior; the rest says little.
-    telling = np.flatnonzero(prior * in_p > 0.5 * in_u)
-    number = {int(f): n for n, f in enumerate(telling)}
-    p, u = ([[number[f] for f in r if f in number] for r in x] for x in (p, u))
-    weights, bias = fit(p, u, len(telling), prior)
-    return Classifier([features[f] for f in telling], weights.tolist(), bias)
+    toxic_rows, others = ([r["found"] for r in rows if r["toxic"] == kind] for kind in (True, False))
+    weights, bias = fit(toxic_rows, others, len(telling), prior)
+    return Classifier(telling, weights.tolist(), bias)
 
 
 def score_toxicity(docs: DataFrame, classifier: Classifier, into: str, text: str = "text") -> DataFrame:
