@@ -68,7 +68,7 @@ def cast_id(value: Column, path: str) -> tuple[Column, Column]:
     """
     kind = variant_type(value, path)
     text = F.try_variant_get(value, path, "string")
-    from_text = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    from_text = F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
     number = F.try_variant_get(value, path, "decimal(38,0)").try_cast("bigint")
     is_number = kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
     result = (F.when(kind == "STRING", from_text)

@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A feed file is named data_<epoch seconds>.json by the poller.
-FEED_FILE_SUFFIX = r"data_([0-9]+)\.json$"
-FEED_FILE_NAME = r"^data_([0-9]+)\.json$"
+FEED_FILE_SUFFIX = r"data_([0-9]+)\.json\z"
+FEED_FILE_NAME = r"^data_([0-9]+)\.json\z"
 EPOCH = dt.datetime(1970, 1, 1)
 
 

@@ -24,30 +24,18 @@ REJECT_REASONS = ["not_array", "not_object", "bad_post_id", "null_post_id",
                   "bad_user_id", "null_user_id"]
 
 
-# Inputs of at most this many splits (about 2 GB at the default split size)
-# are spread over the cores before parsing; larger ones already are.
-NARROW_INPUT_SPLITS = 16
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow input (a few large files) over the cores before the
-    CPU-heavy parsing.  Only inputs of at most ``NARROW_INPUT_SPLITS``
-    splits are moved, so the shuffle this adds is bounded; wide inputs are
-    left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < cores and splits <= NARROW_INPUT_SPLITS:
-        return df.repartition(min(cores, splits * 32))
-    return df
+def elements(text: Column) -> Column:
+    """The top-level array of a JSON document, NULL if the text is anything
+    else.  Elements are parsed one by one, so a document may be larger than a
+    single variant value."""
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    return F.from_json(wrapped, F.lit("v array<variant>"))["v"]
 
 
 def parsed_documents(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Raw rows with ``doc`` (the parsed variant, NULL if unparsable) and
-    ``elements`` (its top-level array, NULL if it is not an array)."""
-    texts = spread(raw.select(F.col("id").alias("raw_id"), *keep, "json_file"))
-    doc = F.try_parse_json(F.col("json_file"))
-    return texts.select("raw_id", *keep, doc.alias("doc")).withColumn(
-        "elements", F.try_variant_get(F.col("doc"), "$", "array<variant>"))
+    """Raw rows with ``elements``, the document's top-level array (NULL if it
+    is not an array)."""
+    return raw.select(F.col("id").alias("raw_id"), *keep, elements(F.col("json_file")).alias("elements"))
 
 
 def record_fields(e: Column) -> dict[str, Column]:
@@ -128,9 +116,8 @@ def staging_rows(raw: DataFrame) -> DataFrame:
     ``not_array``); ``payload`` is the element's (or document's) JSON text
     for refused items.  Empty arrays give no rows.
     """
-    texts = spread(raw.select(F.col("id").alias("raw_id"), "filename", "json_file"))
-    docs = texts.withColumn("elements", F.try_variant_get(
-        F.try_parse_json(F.col("json_file")), "$", "array<variant>"))
+    docs = raw.select(F.col("id").alias("raw_id"), "filename", "json_file",
+                      elements(F.col("json_file")).alias("elements"))
     exploded = docs.select("raw_id", "filename", "json_file", "elements",
                            F.posexplode_outer("elements").alias("pos", "element"))
     exploded = exploded.where(F.col("elements").isNull() | (F.size("elements") > 0))
@@ -162,7 +149,7 @@ def issue_flags(records: DataFrame) -> dict[str, Column]:
     city_kind = variant_type(e, "$.user.city")
     return {
         "null_element": F.coalesce(F.schema_of_variant(e) == "VOID", F.lit(False)),
-        "post_id_missing": obj & post_kind.isNull(),
+        "post_id_missing": obj & has_user & post_kind.isNull(),
         "post_id_null": obj & (post_kind == "VOID"),
         "post_id_string": obj & (post_kind == "STRING"),
         "post_id_uncastable": F.col("post_id_uncastable"),

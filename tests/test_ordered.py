@@ -38,12 +38,3 @@ def test_global_row_number_is_a_dense_total_order(spark):
     ordered = sorted(rows, key=lambda r: (-r[0], r[1]))
     expected = {r: 11 + i for i, r in enumerate(ordered)}
     assert {(r.a, r.b): r.n for r in got} == expected
-
-
-def test_spread_moves_only_narrow_inputs(spark):
-    from feedmill.operators.records import NARROW_INPUT_SPLITS, spread
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == min(cores, 32)
-    wide = spark.range(1000).repartition(NARROW_INPUT_SPLITS + 1)
-    assert spread(wide).rdd.getNumPartitions() == NARROW_INPUT_SPLITS + 1

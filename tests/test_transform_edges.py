@@ -243,7 +243,7 @@ def test_retry_after_a_failure_at_any_step_converges(spark, scratch_dir, step, r
         got = sorted(map(tuple, getattr(store, table)().collect()), key=repr)
         assert got == sorted(map(tuple, getattr(clean, table)().collect()), key=repr)
     assert {r.sync_ind for r in store.raw().collect()} == {"Y"}
-    assert store.rejects().select("raw_id", "pos", "reason").distinct().count() == 1
+    assert store.rejects().count() == 1
 
 
 def test_claim_and_completion_move_only_the_right_documents(spark):
