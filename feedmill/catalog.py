@@ -18,9 +18,11 @@ QUERIES = {
     "recent_posts": dashboard.recent_posts,
     "city_activity_daily": dashboard.city_activity_daily,
     "top_posters": dashboard.top_posters,
+    "dashboard_per_user": dashboard.dashboard_per_user,
     "run_history": operations.run_history,
     "run_summary_daily": operations.run_summary_daily,
     "failure_streaks": operations.failure_streaks,
+    "run_gaps": operations.run_gaps,
     "failure_alerts": operations.failure_alerts,
     "stuck_documents": operations.stuck_documents,
     "post_delivery_audit": operations.post_delivery_audit,
@@ -43,6 +45,7 @@ QUERIES = {
     "json_document_scan": ingest.json_document_scan,
     "ingest_new_files": ingest.ingest_new_files,
     "quarantine_bad_files": ingest.quarantine_bad_files,
+    "quarantine_history": ingest.quarantine_history,
     "ingest_status": ingest.ingest_status,
     "load_latency_daily": ingest.load_latency_daily,
     "late_uploads": ingest.late_uploads,

@@ -9,10 +9,10 @@ single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions.times import ntz_literal
+from feedmill.functions.times import EPOCH, micros_between, ntz_literal, plus_micros
 from feedmill.operators.ordered import with_group_sequence, with_neighbors
 from feedmill.schemas import FAILED, STARTED, SUCCESS
 
@@ -125,3 +125,31 @@ def run_message(status: Column, rows_processed: Column, error_message: Column) -
                             F.lit(" rows")))
             .when(status == FAILED,
                   F.concat(F.lit("Failed: "), F.coalesce(error_message, F.lit("")))))
+
+
+def schedule_gaps(log: DataFrame, now: Column, minutes: int = 5) -> DataFrame:
+    """Unbroken series of schedule slots in which no run of an instance started.
+
+    Slots are ``minutes`` long, counted from 1970 UTC.  Those from an instance's
+    first start to the last slot that ended by ``now`` are looked at.  Starts
+    are reduced to distinct slots first, so an instance's ordered rows are
+    bounded by the length of its history, not by its number of runs.
+    """
+    width, epoch = minutes * 60_000_000, ntz_literal(EPOCH)
+
+    def slot(ts: Column) -> Column:
+        return F.floor(micros_between(epoch, ts) / F.lit(width))
+
+    def starts_at(number: Column) -> Column:
+        return plus_micros(epoch, number * F.lit(width))
+
+    final = slot(now) - 1
+    used = (log.where(F.col("status") == STARTED).select("procedure_name", slot(F.col("run_timestamp")).alias("slot"))
+            .distinct().where(F.col("slot") <= final))
+    after = F.lead("slot").over(Window.partitionBy("procedure_name").orderBy("slot"))
+    gaps = used.select("procedure_name", (F.col("slot") + 1).alias("from"),
+                       (F.coalesce(after, final + 1) - 1).alias("to")).where("from <= to")
+    return gaps.select("procedure_name", starts_at(F.col("from")).alias("first_slot"),
+                       starts_at(F.col("to")).alias("last_slot"),
+                       (F.col("to") - F.col("from") + 1).alias("missed_slots"),
+                       (F.col("to") == final).alias("still_stopped"))

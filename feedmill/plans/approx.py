@@ -1,8 +1,8 @@
 """Approximate dashboard and operations figures for tables too large for
 exact distinct counts: HyperLogLog++ distinct counts (``approx_count_distinct``
-at 1% relative standard deviation), Greenwald-Khanna quantiles
-(``percentile_approx``) and a Misra-Gries heavy-hitter pass.  Each runs in a
-single scan with map-side partial aggregation."""
+at 1% relative standard deviation) and Greenwald-Khanna quantiles
+(``percentile_approx``).  Each runs in a single scan with map-side partial
+aggregation."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from feedmill.operators import activity as act
 from feedmill.operators.loading import load_delays
-from feedmill.operators.sketches import heavy_hitters
 from feedmill.sources.tables import post_fact, raw_docs, user_dim
 
 RSD = 0.01
@@ -47,9 +46,13 @@ def approx_load_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_posters(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    """Authors holding at least ``share`` of all post rows, in one pass."""
-    out = heavy_hitters(post_fact(spark, folder), "user_id", phi=share, eps=share / 20)
-    return out.select("user_id", F.col("est").alias("est_posts"))
+    """Authors holding at least ``share`` of all post rows.
+
+    The counts are exact: they combine in the tasks before the shuffle, so a
+    sketch would save nothing."""
+    posts = post_fact(spark, folder)
+    counts = posts.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("est_posts"))
+    return counts.where(F.col("est_posts") >= F.lit(share) * posts.count())
 
 
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:

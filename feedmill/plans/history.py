@@ -3,9 +3,9 @@ the snapshot export for outside consumers.
 
 History is kept as versions: every stored post row is a version of its
 serial, valid from its ``process_ts`` until the serial's next version.  The
-post table holds each serial's latest version; a table store also keeps the
-earlier versions each run replaced (``TableStore.post_changes``).  Both go
-through the same operators.
+post table holds each serial's latest version and the change table all of them;
+a table store keeps the versions that each run replaced as well
+(``TableStore.post_changes``).  All go through the same operators.
 """
 
 from __future__ import annotations
@@ -17,44 +17,37 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.times import ntz_literal
 from feedmill.session import scratch_path
-from feedmill.sources.tables import post_fact, user_dim
+from feedmill.sources.tables import post_changes, post_fact
 
 POST_COLUMNS = ["sl_no", "post_id", "post_title", "user_id", "process_ts"]
 RETENTION_DAYS = 90
-AS_OF = dt.datetime(2024, 5, 15)
+AS_OF = dt.datetime(2024, 5, 1)
 
 
 def as_of(versions: DataFrame, at: Column, key: str = "sl_no",
-          ts: str = "process_ts") -> DataFrame:
-    """The latest version of each key with ``ts <= at``; keys first written
-    after ``at`` are absent."""
+          ts: str = "process_ts", tie: str | None = None) -> DataFrame:
+    """The latest version of each key with ``ts <= at``, among equal times that
+    with the greatest ``tie``; keys first written after ``at`` are absent."""
     cols = [c for c in versions.columns if c != key]
     latest = (versions.where(F.col(ts) <= at).groupBy(key)
-              .agg(F.max_by(F.struct(*cols), F.col(ts)).alias("v")))
+              .agg(F.max_by(F.struct(*cols), F.struct(*filter(None, [ts, tie]))).alias("v")))
     return latest.select(key, *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
 def expire(versions: DataFrame, cutoff: Column, key: str = "sl_no",
            ts: str = "process_ts") -> DataFrame:
-    """Versions to keep under a retention cutoff: every version after it,
-    plus each key's last version at or before it (so the table as of any
+    """Versions to keep under a retention cutoff: every version after it or
+    without a time, plus each key's last version at or before it (so the table as of any
     retained time can still be rebuilt)."""
-    recent = versions.where(F.col(ts) > cutoff)
+    recent = versions.where((F.col(ts) > cutoff) | F.col(ts).isNull())
     anchor = as_of(versions, cutoff, key, ts).select(*versions.columns)
     return recent.unionByName(anchor)
 
 
-def post_history_as_of(spark: SparkSession, folder: str, at: dt.datetime = AS_OF,
-                       retention_days: int = RETENTION_DAYS) -> DataFrame:
-    """The post table as it stood at ``at``.  ``at`` must lie within the
-    retention window before the newest stored time."""
-    posts = post_fact(spark, folder)
-    newest = posts.select(F.max("process_ts")).scalar()
-    start = F.timestamp_add("DAY", F.lit(-retention_days), newest)
-    point = ntz_literal(at)
-    inside = F.when(point >= start, F.lit(True)).otherwise(
-        F.raise_error(F.lit("requested time lies outside the retention window")))
-    return as_of(posts.select(*POST_COLUMNS), point).where(inside)
+def post_history_as_of(spark: SparkSession, folder: str, at: dt.datetime = AS_OF) -> DataFrame:
+    """The post table as it stood at ``at``, from its stored changes."""
+    changes = post_changes(spark, folder).select(*POST_COLUMNS, "change_id")
+    return as_of(changes, ntz_literal(at), tie="change_id").select(*POST_COLUMNS)
 
 
 def history_retention_expiry(spark: SparkSession, folder: str,
@@ -69,12 +62,6 @@ def history_retention_expiry(spark: SparkSession, folder: str,
     return expire(posts, cutoff)
 
 
-def retained_users(spark: SparkSession, folder: str) -> DataFrame:
-    """The user dimension after expiry: unchanged, as nothing in an
-    insert-only table is ever superseded."""
-    return user_dim(spark, folder)
-
-
 def publish_posts_snapshot(spark: SparkSession, folder: str, export_dir: str | None = None) -> DataFrame:
     """Export the post table's five columns (no user names or cities),
     replacing the previous snapshot in ``export_dir``; returns the export."""

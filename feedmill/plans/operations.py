@@ -40,6 +40,12 @@ def failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return runs.failure_onsets(run_log(spark, folder))
 
 
+def run_gaps(spark: SparkSession, folder: str, now: dt.datetime = REPORT_TIME) -> DataFrame:
+    """Times at which the five-minute schedule did not start an instance, to
+    spot a stopped scheduler."""
+    return runs.schedule_gaps(run_log(spark, folder), ntz_literal(now))
+
+
 def stuck_documents(spark: SparkSession, folder: str,
                     now: dt.datetime = REPORT_TIME) -> DataFrame:
     """Documents claimed by a run that never finished, with their age."""

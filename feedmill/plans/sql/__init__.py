@@ -12,8 +12,7 @@ _HERE = Path(__file__).parent
 # Shared definition of the dashboard's analysis frame.
 ACTIVITY = """activity AS (
   SELECT u.user_id, u.user_name, u.user_city, p.post_id, p.post_title, p.process_ts
-  FROM user_dim u JOIN post_fact p ON u.user_id = p.user_id
-  WHERE p.process_ts IS NOT NULL)"""
+  FROM user_dim u JOIN post_fact p ON u.user_id = p.user_id)"""
 
 
 # Every top-level element of every raw document that is a JSON array, typed

@@ -1,5 +1,5 @@
 WITH {ACTIVITY},
-kept AS (SELECT * FROM activity WHERE user_name = 'Daily Dispatch Relay'),
+kept AS (SELECT * FROM activity WHERE user_name = 'Daily Dispatch Relay' AND process_ts IS NOT NULL),
 bounds AS (SELECT epoch_us(min(process_ts)) AS lo, epoch_us(max(process_ts)) AS hi FROM kept),
 binned AS (
   SELECT b.lo, b.hi - b.lo AS span,

@@ -1,2 +1,2 @@
 WITH {ACTIVITY}
-SELECT * FROM activity
+SELECT * FROM activity WHERE process_ts IS NOT NULL

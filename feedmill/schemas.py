@@ -14,6 +14,15 @@ LANDED_FILES = T.StructType([
     T.StructField("modified_ts", T.TimestampNTZType()),
 ])
 
+LOAD_ATTEMPTS = T.StructType([
+    T.StructField("attempt_id", T.LongType()),
+    T.StructField("load_id", T.LongType()),
+    T.StructField("load_ts", T.TimestampNTZType()),
+    T.StructField("file_path", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
 RAW_DOCS = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("json_file", T.StringType()),
@@ -36,6 +45,16 @@ POST_FACT = T.StructType([
     T.StructField("process_ts", T.TimestampNTZType()),
 ])
 
+POST_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("sl_no", T.LongType()),
+    T.StructField("change", T.StringType()),
+    T.StructField("post_id", T.LongType()),
+    T.StructField("post_title", T.StringType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("process_ts", T.TimestampNTZType()),
+])
+
 RUN_LOG = T.StructType([
     T.StructField("log_id", T.LongType()),
     T.StructField("procedure_name", T.StringType()),
@@ -57,9 +76,11 @@ REJECTS = T.StructType([
 
 TABLES = {
     "landed_files": LANDED_FILES,
+    "load_attempts": LOAD_ATTEMPTS,
     "raw_docs": RAW_DOCS,
     "user_dim": USER_DIM,
     "post_fact": POST_FACT,
+    "post_changes": POST_CHANGES,
     "run_log": RUN_LOG,
 }
 

@@ -24,6 +24,10 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_files")
 
 
+def load_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "load_attempts")
+
+
 def raw_docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_docs")
 
@@ -36,5 +40,9 @@ def post_fact(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "post_fact")
 
 
+def post_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "post_changes")
+
+
 def run_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "run_log")

@@ -1,15 +1,13 @@
 """Approximate figures stay within their stated error of the exact answer."""
 
 import os
-import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from feedmill.operators.sketches import heavy_hitters
 from feedmill.plans import approx
 from feedmill.plans.sql import ACTIVITY
 from tests.compare import duckdb_rows
+from tests.tables import T0, write_folder
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -78,17 +76,9 @@ def test_heavy_posters_on_the_tables(spark, folder):
             assert abs(got[user] - c) <= 0.001 * n
 
 
-def test_heavy_hitters_with_few_counters_and_many_partitions(spark):
-    rng = random.Random(7)
-    # One key holds a third of the rows, a few hold several percent, the rest is a long tail.
-    keys = [1] * 3000 + [2] * 600 + [3] * 400 + [rng.randrange(10, 5000) for _ in range(5000)]
-    rng.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(23)
-    got = {r.k: r.est for r in heavy_hitters(df, "k", phi=0.04, eps=0.01).collect()}
-    exact = {}
-    for k in keys:
-        exact[k] = exact.get(k, 0) + 1
-    n = len(keys)
-    assert {k for k, c in exact.items() if c >= 0.04 * n} <= set(got)
-    assert all(exact[k] >= 0.03 * n for k in got)
-    assert all(0 <= exact[k] - est <= 0.01 * n for k, est in got.items())
+def test_heavy_posters_keep_large_ids_exact_beside_nulls(spark, tmp_path):
+    big = 9007199254740993  # not a float
+    posts = [(n, n, "title", user, T0) for n, user in enumerate([big] * 5 + [None] * 3 + [7])]
+    path = write_folder(spark, str(tmp_path), post_fact=posts)
+    got = {tuple(r) for r in approx.approx_heavy_posters(spark, path, share=0.5).collect()}
+    assert got == {(big, 5)}

@@ -3,8 +3,9 @@
 import datetime as dt
 import random
 
-from feedmill.plans.history import as_of, expire
 from feedmill.functions.times import ntz_literal
+from feedmill.plans.history import as_of, expire, post_history_as_of
+from tests.tables import write_folder
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -47,3 +48,14 @@ def test_expiry_keeps_recent_and_last_old_version(spark):
         at = ntz_literal(T0 + dt.timedelta(days=days))
         assert sorted(map(tuple, as_of(df, at).collect())) == sorted(
             map(tuple, as_of(expire(df, ntz_literal(cutoff)), at).collect()))
+
+
+def test_an_edited_post_shows_its_earlier_title_and_posts_without_a_time_stay(spark, tmp_path):
+    at = T0 + dt.timedelta(days=1)
+    changes = [(1, 1, "insert", 10, "first", 1, T0), (2, 1, "update", 10, "second", 1, T0),
+               (3, 1, "update", 10, "later", 1, T0 + dt.timedelta(days=2)),
+               (4, 2, "insert", 11, "new", 1, T0 + dt.timedelta(days=2))]
+    path = write_folder(spark, str(tmp_path), post_changes=changes)
+    assert [tuple(r) for r in post_history_as_of(spark, path, at).collect()] == [(1, 10, "second", 1, T0)]
+    rows = spark.createDataFrame([(1, None), (1, T0)], "sl_no long, process_ts timestamp_ntz")
+    assert expire(rows, ntz_literal(at)).count() == 2

@@ -10,7 +10,7 @@ from feedmill.catalog import QUERIES
 # Queries that write (jobs, exports) or run Python on purpose are left out.
 SKIP = {"process_pending_batch", "retry_after_failure", "end_to_end_refresh_kpis",
         "raw_change_feed", "publish_posts_snapshot", "write_feed_documents",
-        "approx_heavy_posters", "upsert_posts_reference"}
+        "upsert_posts_reference"}
 
 
 def _plan(df) -> str:
@@ -31,5 +31,5 @@ def test_run_history_pushes_the_instance_filter_to_the_scan(spark, data_root):
 
 def test_kpis_read_only_the_columns_they_need(spark, data_root):
     plan = _plan(QUERIES["dashboard_kpis"](spark, os.path.join(data_root, "sf0.001")))
-    assert "ReadSchema: struct<post_id:bigint,user_id:bigint,process_ts:timestamp_ntz>" in plan
+    assert "ReadSchema: struct<post_id:bigint,user_id:bigint>" in plan
     assert "post_title" not in plan and "user_name" not in plan
