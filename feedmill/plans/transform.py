@@ -87,10 +87,8 @@ def run_step_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw documents by status before and after one clean run."""
-    raw = raw_docs(spark, folder)
-    after = tr.mark_done(raw).select("id", F.col("sync_ind").alias("status_after"))
-    pairs = raw.select("id", F.col("sync_ind").alias("status_before")).join(after, "id")
-    return pairs.groupBy("status_before", "status_after").agg(
+    raw = raw_docs(spark, folder).withColumn("status_before", F.col("sync_ind"))
+    return tr.mark_done(raw).groupBy("status_before", F.col("sync_ind").alias("status_after")).agg(
         F.count(F.lit(1)).alias("documents"))
 
 
