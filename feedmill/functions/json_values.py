@@ -28,23 +28,24 @@ def json_shape(text: Column) -> dict[str, Column]:
     around it.  Spark's parser stops after the first value, so the text is
     parsed inside an array and inside an object: text with anything after its
     first value cannot close both, and a second value shows up as a second
-    array element.  Documents with repeated object keys are not valid, as for
-    the loader.
+    array element.  The elements of an array are parsed one by one, so a
+    document may be larger than a single variant value.
     """
+    first = F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
+    is_array = first == "["
+    arrays = F.from_json(F.concat(F.lit("["), text, F.lit("]")), F.lit("array<array<variant>>"))
+    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), F.lit("v array<variant>"))["v"]
     as_array = F.try_variant_get(_wrapped(text, "[", "]"), "$", "array<variant>")
     as_object = _wrapped(text, '{"v":', "}")
     valid = F.coalesce(
-        (F.array_size(as_array) == 1) & as_object.isNotNull(), F.lit(False))
-    first = F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
+        F.when(is_array, (F.size(arrays) == 1) & arrays[0].isNotNull() & inside.isNotNull())
+        .otherwise((F.array_size(as_array) == 1) & as_object.isNotNull()), F.lit(False))
     kind = F.lit("number")
     for char, name in _TYPE_BY_FIRST_CHAR.items():
         kind = F.when(first == char, F.lit(name)).otherwise(kind)
     top_type = F.when(valid, kind)
-    n_elements = F.when(
-        valid & (kind == "array"),
-        F.array_size(F.try_variant_get(as_array[0], "$", "array<variant>")).cast("bigint"))
-    return {"valid": valid, "top_type": top_type, "n_elements": n_elements,
-            "value": F.when(valid, as_array[0])}
+    n_elements = F.when(valid & is_array, F.size(inside).cast("bigint"))
+    return {"valid": valid, "top_type": top_type, "n_elements": n_elements}
 
 
 def variant_type(value: Column, path: str) -> Column:

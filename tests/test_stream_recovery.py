@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill.functions.json_values import json_shape
 from feedmill.operators.records import elements
 from feedmill.schemas import RAW_DOCS
+from feedmill.sources.landing import write_files
 from feedmill.store import TableStore
 from feedmill.streaming import jobs
 
@@ -20,15 +22,12 @@ def _documents(spark, folder, *posts):
     spark.createDataFrame(rows, RAW_DOCS).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_a_failed_micro_batch_stops_the_stream_and_is_replayed(spark, scratch_dir, monkeypatch):
+def test_a_failed_micro_batch_stops_the_stream_and_is_replayed(spark, scratch_dir):
     _documents(spark, f"{scratch_dir}/raw", 1, 2)
     store = TableStore(spark, f"{scratch_dir}/store")
-    run = jobs.run_clean
-    monkeypatch.setattr(jobs, "run_clean", lambda *a, **k: run(*a, **k, fail_after="users"))
     with pytest.raises(Exception, match="injected failure"):
-        jobs.transform_documents(spark, f"{scratch_dir}/raw", store, f"{scratch_dir}/c").awaitTermination()
+        jobs.transform_documents(spark, f"{scratch_dir}/raw", store, f"{scratch_dir}/c", fail_after="users").awaitTermination()
     assert store.users().count() <= 1
-    monkeypatch.setattr(jobs, "run_clean", run)
     jobs.transform_documents(spark, f"{scratch_dir}/raw", store, f"{scratch_dir}/c").awaitTermination()
     assert sorted(r.post_id for r in store.posts().collect()) == [1, 2]
     assert store.users().count() == 1
@@ -43,6 +42,24 @@ def test_streams_with_new_checkpoints_add_to_a_used_store(spark, scratch_dir):
     assert sorted(r.post_id for r in posts) == [1, 2] and len({r.sl_no for r in posts}) == 2
 
 
+def test_streams_quarantine_empty_files_once(spark, scratch_dir):
+    landing, store = f"{scratch_dir}/landing", TableStore(spark, f"{scratch_dir}/store")
+    # File texts made up for the test.
+    for files in ([("e/data_1.json", "[]"), ("e/data_2.json", "")], [("e/data_3.json", "[1]"), ("e/data_4.json", "[")]):
+        write_files(spark.createDataFrame(files, "file_path string, content string"), landing).count()
+        jobs.ingest_files(spark, landing, store, f"{scratch_dir}/c").awaitTermination()
+    assert sorted((r.file_path, r.reason) for r in store.quarantine().collect()) == [
+        ("e/data_2.json", "empty"), ("e/data_4.json", "invalid_json")]
+    assert sorted(r.filename for r in store.appended_raws().collect()) == ["e/data_1.json", "e/data_3.json"]
+
+
+def test_text_after_an_array_makes_a_file_invalid(spark):
+    texts = ["[1, [2]]", " [] ", '[1], "w": 2', "[1]][2", "[1],[2]", "[1", '[{"a": 1, "a": 2}]', '{"a": 1}', "12", "1 2", ""]
+    shape = json_shape(F.col("t"))
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(shape["valid"], shape["n_elements"]).collect()
+    assert [tuple(r) for r in rows] == [(True, 2), (True, 0), *[(False, None)] * 4, (True, 1), (True, None), (True, None), (False, None), (False, None)]
+
+
 def test_only_whole_arrays_have_elements(spark):
     texts = ["[1, 2]", "[1] x", "[1, ", '{"a": 1}', "null", "", "[]", '[{"a": 1, "a": 2}]']
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.size(elements(F.col("t")))).collect()
