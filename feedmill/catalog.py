@@ -6,7 +6,7 @@ Each entry takes ``(spark, folder)``, reads the pipeline tables from
 
 from __future__ import annotations
 
-from feedmill.plans import approx, dashboard, feeds, history, ingest, operations, quality, transform
+from feedmill.plans import approx, dashboard, feeds, history, ingest, operations, quality, transform, validation
 
 QUERIES = {
     "user_activity": dashboard.user_activity,
@@ -38,6 +38,7 @@ QUERIES = {
     "posts_missing_from_table": quality.posts_missing_from_table,
     "stale_titles": quality.stale_titles,
     "user_attribute_drift": quality.user_attribute_drift,
+    "user_profile_history": quality.user_profile_history,
     "city_spelling_variants": quality.city_spelling_variants,
     "duplicate_user_rows": quality.duplicate_user_rows,
     "duplicate_post_keys": quality.duplicate_post_keys,
@@ -73,5 +74,7 @@ QUERIES = {
     "post_history_as_of": history.post_history_as_of,
     "history_retention_expiry": history.history_retention_expiry,
     "publish_posts_snapshot": history.publish_posts_snapshot,
+    "publish_posts_delta": history.publish_posts_delta,
+    "validation_report": validation.validation_report,
     "write_feed_documents": feeds.write_feed_documents,
 }

@@ -22,6 +22,7 @@ from feedmill.sources.tables import post_changes, post_fact
 POST_COLUMNS = ["sl_no", "post_id", "post_title", "user_id", "process_ts"]
 RETENTION_DAYS = 90
 AS_OF = dt.datetime(2024, 5, 1)
+NEXT_DELIVERY = dt.datetime(2024, 5, 8)
 
 
 def as_of(versions: DataFrame, at: Column, key: str = "sl_no",
@@ -62,6 +63,27 @@ def history_retention_expiry(spark: SparkSession, folder: str,
     return expire(posts, cutoff)
 
 
+def changed_since(changes: DataFrame, since: Column, until: Column) -> DataFrame:
+    """One row for each serial with a version after ``since`` and up to
+    ``until``: the latest of them, and ``action``, which is ``update`` if the
+    serial was there at ``since``.  Put over the table as of ``since`` by serial,
+    these rows give the table as of ``until``."""
+    written = changes.where(F.col("process_ts") <= until)
+    latest = F.max_by(F.struct(*POST_COLUMNS[1:]), F.when(F.col("process_ts") > since, F.struct("process_ts", "change_id")))
+    rows = written.groupBy("sl_no").agg(latest.alias("v"), F.min("process_ts").alias("first"), F.max("process_ts").alias("last"))
+    action = F.when(F.col("first") <= since, "update").otherwise("insert")
+    return rows.where(F.col("last") > since).select("sl_no", action.alias("action"), "v.*")
+
+
+def publish_posts_delta(spark: SparkSession, folder: str, since: dt.datetime = AS_OF, until: dt.datetime = NEXT_DELIVERY,
+                        export_dir: str | None = None) -> DataFrame:
+    """Export the post rows inserted or updated since a consumer's last delivery,
+    so that it need not take the whole table again; returns the export."""
+    target = export_dir or scratch_path(spark, "posts-delta")
+    changed_since(post_changes(spark, folder), ntz_literal(since), ntz_literal(until)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def publish_posts_snapshot(spark: SparkSession, folder: str, export_dir: str | None = None) -> DataFrame:
     """Export the post table's five columns (no user names or cities),
     replacing the previous snapshot in ``export_dir``; returns the export."""

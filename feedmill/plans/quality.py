@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.operators.ordered import (ROWS_PER_RANGE, global_row_number,
+                                        with_group_sequence, with_neighbors)
 from feedmill.operators.records import (RECORD_COLUMNS, accepted_records,
                                         flatten_records, issue_flags,
                                         parsed_documents)
@@ -151,6 +153,27 @@ def user_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("last.user_city").alias("last_city")))
 
 
+def user_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name and city that users were delivered with, and from when to when.
+
+    A version is an unbroken series of a user's records with one name and city,
+    in load order.  Records are numbered once over all users, so even one user's
+    long history is compared in ranges by many tasks."""
+    records = _accepted(spark, folder, keep=("insert_ts",)).select("user_id", "user_name", "user_city", "insert_ts", "raw_id", "pos")
+    numbered = global_row_number(records, [F.col("insert_ts"), F.col("raw_id"), F.col("pos")], "at")
+    user, width = ["user_id"], ROWS_PER_RANGE
+    counted = with_group_sequence(numbered, user, "at", "nth", width)
+    linked = with_neighbors(counted, user, "at", ["user_name", "user_city"], width, next_prefix=None)
+    same = F.col("user_name").eqNullSafe(F.col("prev_user_name")) & F.col("user_city").eqNullSafe(F.col("prev_user_city"))
+    starts = linked.where(F.col("prev_at").isNull() | ~same).select("user_id", "user_name", "user_city", "insert_ts", "at", "nth")
+    versions = with_neighbors(with_group_sequence(starts, user, "at", "version", width), user, "at", ["nth", "insert_ts"], width,
+                              prev_prefix=None)
+    totals = numbered.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
+    return versions.join(totals, "user_id").select(
+        "user_id", "version", "user_name", "user_city", F.col("insert_ts").alias("valid_from"), F.col("next_insert_ts").alias("valid_to"),
+        (F.coalesce("next_nth", F.col("total") + 1) - F.col("nth")).alias("records"))
+
+
 def city_key(city: Column) -> Column:
     """A city name without surrounding white space, in lower case."""
     return F.lower(F.regexp_replace(city, r"(?U)^\s+|\s+$", ""))
