@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from feedmill.llm import queries
+from feedmill.llm.line_frequency import judge_lines
 from feedmill.llm.packing import plan_sequences
 from feedmill.llm.simhash import keep_one
 from tests.llm import plain
@@ -58,6 +59,16 @@ def test_text_queries_match_plain_versions(spark, folder):
         (f"{prints[n]:016x}", root) for n, root in sorted(plain.groups(prints).items())]
 
 
+def test_a_notice_is_removed_from_hosts_of_any_size(spark):
+    # Made-up pages: a long notice above a few words of their own, among many pages without it.
+    notice = " ".join(f"notice{i}" for i in range(30))
+    pages = spark.range(25).selectExpr("id", "'a' AS source", f"concat('{notice}', '\\n', 'own words ', id) AS text")
+    others = spark.range(100, 15_100).selectExpr("id", "'a' AS source", "concat('page ', id) AS text")
+    for docs in (pages, pages.unionByName(others)):
+        judged = judge_lines(docs).where("id < 100").collect()
+        assert {(r.n_line_words, r.base_failed, r.kept) for r in judged} == {(30, False, False)}
+
+
 def test_shards_differ_by_one_row_at_most(spark, folder):
     rows = queries.shuffled_shards(spark, f"{folder}/full").collect()
     assert len({(r.shard, r.slot) for r in rows}) == len(TEXTS) and {r.slot for r in rows} == {0}
