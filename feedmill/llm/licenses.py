@@ -2,23 +2,26 @@
 
 Every run of ``GRAM`` words of a document is looked up among the runs of known
 license statements.  A hit at word p of a document and word t of a statement
-votes for the diagonal p - t: copies of a statement put all their votes on one
-diagonal, and inserted or missing words move them to a neighbouring one.
-Neighbouring diagonals are merged, and a span counts if it covers enough of the
-statement.  All of this is joins and aggregations on built-in functions.
+votes for the diagonal p - t, where a copy of the statement would start.  A
+phrase needs all its votes on one diagonal.  For a statement one vote is enough
+to look closer: its words are compared in order with the words around the
+diagonal, and a few may be changed or missing.  All of this is joins,
+aggregations and comparisons with built-in functions.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GRAM = 3
-# Words that may be inserted or missing between two parts of a statement.
+# Words that may be inserted into a statement, besides those changed or missing.
 SLACK = 3
-COVERAGE = 0.75
+# Most words of a statement that may be changed or missing; see ``_allowed``.
+MOST_CHANGED = 3
 
 # Phrases that name a license by themselves; they must stand word for word.
 PHRASES = {
@@ -26,23 +29,28 @@ PHRASES = {
     "apache-2": ("apache license version 2",),
     "cc-by-nc": ("cc by nc",),
 }
-# Customary statements, found also with small changes.
+# Customary statements, found also with small changes.  Words in brackets tell a
+# license from others with nearly the same statement; they must stand unchanged.
 STATEMENTS = {
-    "agpl-3": ("licensed under the gnu affero general public license version 3",),
+    "agpl-3": ("licensed under the gnu [affero] general public license [version 3]",
+               "licensed under the gnu [affero] general public license [v3]"),
     "all-rights-reserved": ("all rights reserved",),
-    "apache-2": ("licensed under the apache license version 2 0",
-                 "you may not use this file except in compliance with the license"),
+    "apache-2": ("licensed under the [apache] license [version 2] 0",
+                 "licensed under the [apache] license [v2] 0",
+                 "you may not use this [file] except in compliance with the [license]"),
     "bsd": ("redistribution and use in source and binary forms with or without modification are permitted",),
-    "cc-by": ("licensed under a creative commons attribution 4 0 international license",),
-    "cc-by-nc": ("licensed under cc by nc 4 0",
-                 "licensed under a creative commons attribution noncommercial 4 0 international license"),
-    "gpl-3": ("this work is licensed under the gnu general public license version 3",),
-    "mit": ("released under the mit license",
-            "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    "mpl-2": ("this source code form is subject to the terms of the mozilla public license v 2 0",),
+    "cc-by": ("licensed under a creative commons [attribution 4 0] international license",),
+    "cc-by-nc": ("licensed under [cc] by [nc] 4 0",
+                 "licensed under a creative commons attribution [noncommercial] 4 0 international license"),
+    "gpl-3": ("licensed under the [gnu general] public license [version 3]",
+              "licensed under the [gnu general] public license [v3]"),
+    "mit": ("released under the [mit] license",
+            "permission is hereby granted free of charge to [any person obtaining] a copy of [this software]"),
+    "mpl-2": ("this source code form is subject to the terms of the [mozilla] public license v 2 0",),
 }
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_FIRST_LETTER = ord("A")
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -57,20 +65,52 @@ def _grams(words: Column) -> Column:
         *[F.get(words, i - 1 + k) for k in range(GRAM)])))
 
 
+def _allowed(n_words: int) -> int:
+    """Words of a statement that may be changed or missing.  Each costs up to
+    ``GRAM`` votes, and one vote must be left wherever they stand."""
+    return max(0, min(MOST_CHANGED, n_words // GRAM - 1))
+
+
+def _coded(statement: str) -> tuple[str, list[str], str, list[str]]:
+    """The statement without brackets, its distinct words, and with one letter for
+    each word: the statement and its parts in brackets."""
+    plain = " ".join(statement.replace("[", " ").replace("]", " ").split())
+    distinct = list(dict.fromkeys(plain.split()))
+    code = lambda text: "".join(chr(_FIRST_LETTER + distinct.index(w)) for w in text.split())
+    return plain, distinct, code(plain), [code(part) for part in re.findall(r"\[([^]]*)\]", statement)]
+
+
 def _statements(spark: SparkSession, phrases: Mapping[str, Sequence[str]], statements: Mapping[str, Sequence[str]]) -> DataFrame:
     """A row for each run of words of each phrase and statement."""
-    known = [(label, text, exact) for exact, texts in ((True, phrases), (False, statements))
+    known = [(label, exact, *_coded(text)) for exact, texts in ((True, phrases), (False, statements))
              for label, several in texts.items() for text in several]
-    if short := [text for _, text, _ in known if len(text.split()) < GRAM]:
+    if short := [plain for _, _, plain, *_ in known if len(plain.split()) < GRAM]:
         raise ValueError(f"statements need at least {GRAM} words: {short}")
-    rows = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(text).alias("statement"), F.lit(exact).alias("exact"))
-                     for label, text, exact in known])
+    strings = lambda values: F.array(*map(F.lit, values)).cast("array<string>")
+    rows = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(plain).alias("statement"), F.lit(exact).alias("exact"),
+                              strings(distinct).alias("distinct"),
+                              F.lit(" " + "".join(chr(_FIRST_LETTER + i) for i in range(len(distinct)))).alias("letters"),
+                              F.lit(code).alias("code"), strings(parts).alias("parts"),
+                              F.lit(_allowed(len(code))).alias("allowed"))
+                     for label, exact, plain, distinct, code, parts in known])
     listed = spark.range(1).select(F.inline(rows)).withColumn("own", F.split("statement", " "))
-    return (listed.select("label", "statement", "exact", "own", F.posexplode(_grams(F.col("own"))).alias("t", "gram"))
+    return (listed.select("*", F.posexplode(_grams(F.col("own"))).alias("t", "gram"))
             .withColumn("n_grams", F.size("own") - GRAM + 1)
             .withColumn("run", F.slice("own", F.col("t") + 1, GRAM)).drop("own"))
 
 
+def _changed(near: Column, code: Column) -> Column:
+    """How many words of a statement do not stand in order among the words ``near``,
+    both with one letter for each word.
+
+    With as many blanks between the words as may be missing, an edit script
+    only inserts or replaces; what it costs beyond the difference in length is the
+    words that it replaces."""
+    blank = " " * MOST_CHANGED
+    spread = F.concat(F.lit(blank), F.array_join(near, blank), F.lit(blank))
+    return F.levenshtein(spread, code) - (F.length(spread) - F.length(code))
+
+
 def scan_licenses(docs: DataFrame, into: str, doc_id: str = "doc_id", text: str = "text",
                   phrases: Mapping[str, Sequence[str]] | None = None,
                   statements: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
@@ -80,7 +120,7 @@ def scan_licenses(docs: DataFrame, into: str, doc_id: str = "doc_id", text: str
     how often phrases stand word for word, and the smallest and largest word
     they start at (from 0, else null); ``phrase_labels`` and ``labels``: sorted
     labels of phrases, and of phrases and statements; ``score``: the largest
-    share of a statement found, 1 for a phrase and 0 for none.
+    share of a statement's words found, 1 for a phrase and 0 for none.
 
     Null and empty texts have no words.  Rows that share an id, or have none, are
     scanned one by one.  An empty table gives no rows.
@@ -91,22 +131,26 @@ def scan_licenses(docs: DataFrame, into: str, doc_id: str = "doc_id", text: str
             .select("id", "row", "words", F.size("words").cast("long").alias("n_words"), F.posexplode(
                 F.concat(F.array(F.lit(None).cast("long")), F.coalesce(_grams(F.col("words")), F.array().cast("array<bigint>")))).alias("p", "gram")))
     # A few hundred rows, as many as the statements have words.
+    diagonal = F.col("p") - 1 - F.col("t")
+    start = F.greatest(diagonal - SLACK, F.lit(0))
     hits = (rows.join(F.broadcast(known), "gram", "left").where("p = 0 OR run = slice(words, p, {})".format(GRAM))
-            .select("id", "row", "n_words", "label", "statement", "exact", "n_grams", "t", (F.col("p") - 1).alias("p"))
-            .withColumn("diagonal", F.col("p") - F.col("t")).repartition("row"))
+            .select("id", "row", "n_words", "label", "statement", "exact", "n_grams", "distinct", "letters", "code", "parts", "allowed", "t",
+                    diagonal.alias("diagonal"), F.when(~F.col("exact"), F.slice(
+                        "words", start + 1, diagonal + F.length("code") + SLACK - start)).alias("near"))
+            .repartition("row"))
+    of_line = ["id", "n_words", "n_grams", "distinct", "letters", "code", "parts", "allowed", "near"]
     lines = hits.groupBy("row", "statement", "label", "exact", "diagonal").agg(
-        F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.first("n_grams").alias("n_grams"),
-        F.collect_set("t").alias("votes"), F.min("p").alias("first"))
-    near = Window.partitionBy("row", "statement", "label", "exact").orderBy("diagonal")
-    lines = lines.withColumn("new", F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(near) > SLACK), F.lit(True)).cast("int"))
-    lines = lines.withColumn("span", F.sum("new").over(near))
-    spans = lines.groupBy("row", "statement", "label", "exact", "span").agg(
-        F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.min("diagonal").alias("start"),
-        (F.size(F.array_distinct(F.flatten(F.collect_list("votes")))) / F.first("n_grams")).alias("share"))
-    whole, found = F.col("exact") & (F.col("share") == 1), (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(COVERAGE))
-    start = F.when(whole, F.col("start")).cast("long")
-    return spans.groupBy("row").agg(F.first("id").alias(doc_id), F.struct(
-        F.first("n_words").alias("n_words"), F.count(start).alias("n_places"), F.min(start).alias("first_word"), F.max(start).alias("last_word"),
-        F.array_sort(F.collect_set(F.when(whole, F.col("label")))).alias("phrase_labels"),
+        *[F.first(c).alias(c) for c in of_line], F.size(F.collect_set("t")).alias("votes"))
+    # A blank for words that the statement doesn't have.
+    lines = lines.withColumn("near", F.transform("near", lambda w: F.substr(
+        F.col("letters"), (F.array_position("distinct", w) + 1).cast("int"), F.lit(1))))
+    whole = F.col("exact") & (F.col("votes") == F.col("n_grams"))
+    stands = F.forall("parts", lambda part: F.contains(F.array_join("near", ""), part))
+    lines = lines.select("row", "id", "n_words", "label", "diagonal", "allowed", F.length("code").alias("length"), whole.alias("whole"),
+                         F.when(whole, 0).when(~F.col("exact") & stands, _changed(F.col("near"), F.col("code"))).alias("changed"))
+    found, place = F.col("changed") <= F.col("allowed"), F.when(F.col("whole"), F.col("diagonal")).cast("long")
+    return lines.groupBy("row").agg(F.first("id").alias(doc_id), F.struct(
+        F.first("n_words").alias("n_words"), F.count(place).alias("n_places"), F.min(place).alias("first_word"), F.max(place).alias("last_word"),
+        F.array_sort(F.collect_set(F.when(F.col("whole"), F.col("label")))).alias("phrase_labels"),
         F.array_sort(F.collect_set(F.when(found, F.col("label")))).alias("labels"),
-        F.coalesce(F.max(F.when(found, F.col("share"))), F.lit(0.0)).alias("score")).alias(into)).drop("row")
+        F.coalesce(F.max(F.when(found, 1 - F.col("changed") / F.col("length"))), F.lit(0.0)).alias("score")).alias(into)).drop("row")

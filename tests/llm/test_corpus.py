@@ -1,11 +1,13 @@
 """Corpus operators against plain versions, on small rows with odd ones."""
 
 import os
+import re
 
 import pytest
 
 import corpus_pipeline
 from feedmill.llm import queries
+from feedmill.llm.licenses import STATEMENTS, scan_licenses
 from feedmill.llm.line_frequency import judge_lines
 from feedmill.llm.packing import plan_sequences
 from feedmill.llm.simhash import keep_one
@@ -69,6 +71,29 @@ def test_a_notice_is_removed_from_hosts_of_any_size(spark):
         assert {(r.n_line_words, r.base_failed, r.kept) for r in judged} == {(30, False, False)}
 
 
+def test_reworded_license_statements_are_found(spark):
+    # Made-up notices: known statements with other words, and those of other licenses.
+    texts = {"Licensed under the GNU General Public License v3.": ["gpl-3"],
+             "This work is licensed under the terms of the GNU General Public License, version 3": ["gpl-3"],
+             "This work is licensed under the GNU Affero General Public License, version 3": ["agpl-3"],
+             "Licensed under the GNU General Public License, version 2. See section 3.": [],
+             "Licensed under the GNU Lesser General Public License version 3": [],
+             "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+             "Licensed under the Mozilla license, version 2.0": [],
+             "All rights were reserved": []}
+    # Every statement with one word replaced, at each place where a change leaves the same license.
+    for label, several in STATEMENTS.items():
+        for words in (re.findall(r"\[[^]]*\]|\S+", s) for s in several):
+            plain = [w.strip("[]") for w in words]
+            texts[f"we say {' '.join(plain)} here"] = [label]
+            if len(" ".join(plain).split()) >= 6:
+                texts |= {" ".join([*plain[:i], "other", *plain[i + 1:]]): [label] for i, w in enumerate(words) if w[0] != "["}
+                texts |= {" ".join([*plain[:i], *plain[i + 1:]]): [label] for i, w in enumerate(words) if w[0] != "["}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in scan_licenses(docs, "found").select("doc_id", "found.labels").collect()}
+    assert {text: found[i] for i, text in enumerate(texts)} == texts
+
+
 def test_shards_differ_by_one_row_at_most(spark, folder):
     rows = queries.shuffled_shards(spark, f"{folder}/full").collect()
     assert len({(r.shard, r.slot) for r in rows}) == len(TEXTS) and {r.slot for r in rows} == {0}
