@@ -11,6 +11,8 @@ from feedmill.llm.licenses import STATEMENTS, scan_licenses
 from feedmill.llm.line_frequency import judge_lines
 from feedmill.llm.packing import plan_sequences
 from feedmill.llm.simhash import keep_one
+from feedmill.llm.token_counts import count_tokens, longest_prefix, store_prefixes
+from feedmill.llm.tokens import tokenizer_file
 from tests.llm import plain
 
 BASE = "the quick brown fox jumps over the lazy dog while seven small birds watch from an old tree near the river"
@@ -49,6 +51,21 @@ def test_token_queries_match_the_tokenizers(spark, folder):
     assert all(b[1] == (a[1] + a[2] if a[0] == b[0] else 0) for a, b in zip(places, places[1:]))
 
 
+def test_prefix_counts_match_the_tokenizer(spark):
+    # Made-up texts, short enough to tokenize each of their prefixes.
+    texts = ["", "one two", "unbelievable tokenizers, twice: unbelievable", "Ünï 12345  ok\n\nend!"]
+    tokenizer = tokenizer_file(queries.WORD_TOKENIZER)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counted = store_prefixes(docs, tokenizer, "counts")
+    counts = [c for c, in _rows(counted, "counts")]
+    assert counts == [[len(ids) for ids in plain.ids_of(queries.WORD_TOKENIZER, [t[:n] for n in range(len(t) + 1)])] for t in texts]
+    for budget in (1, 3, 6):
+        longest = [max(n for n, c in enumerate(own) if c <= budget) for own in counts]
+        assert _rows(counted.withColumn("fits", longest_prefix("counts", budget)), "fits") == [(n,) for n in longest]
+        fits = _rows(count_tokens(docs, tokenizer, "found", budget), "found.fits")
+        assert fits == [(None if own[-1] <= budget else n,) for own, n in zip(counts, longest)]
+
+
 def test_text_queries_match_plain_versions(spark, folder):
     full = f"{folder}/full"
     assert _rows(queries.quality_rules(spark, full), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
