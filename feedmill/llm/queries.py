@@ -15,6 +15,7 @@ from feedmill.llm.huffman import read_token_files, write_token_files
 from feedmill.llm.language import identify_language, learn_profiles
 from feedmill.llm.licenses import scan_licenses
 from feedmill.llm.line_frequency import judge_lines
+from feedmill.llm.merkle import folded, merkle_proofs, row_digest
 from feedmill.llm.packing import place, token_pieces
 from feedmill.llm.sharding import shuffle_into_shards
 from feedmill.llm.simhash import near_duplicates
@@ -22,11 +23,18 @@ from feedmill.llm.storage import corpus_table, scratch_path, stored
 from feedmill.llm.token_counts import count_tokens
 from feedmill.llm.tokens import tokenizer_file
 from feedmill.llm.toxicity import learn_toxicity, score_toxicity
+from feedmill.llm.url_rules import UrlRule, judge_urls, site_rules
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
+# Pages to leave out whatever their site: shops and traps, files, and pages without a text of their own.
+PAGE_RULES = [UrlRule((f"*{word}**",), "block") for word in ("spam", "casino", "pills", "free-money")] + [
+    UrlRule(("**.exe", "**.zip", "**.pdf", "**.jpg", "**.png"), "block"), UrlRule(("*/**/login**", "*/**/cart**", "*/login**", "*/cart**"), "block")]
+# What is known of single sites and their subdomains goes before that.
+SITE_RULES = site_rules([("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "allow"),
+                         ("com", "/fr/", "allow"), ("com", "/de/", "block")])
 
 
 def _fold(n: int) -> Column:
@@ -111,3 +119,21 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the smallest id of its near-duplicate group."""
     groups = near_duplicates(corpus_table(spark, folder, "documents"), shingle=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address of every page may be crawled, and the rule that says so."""
+    pages = corpus_table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, PAGE_RULES + SITE_RULES, "judged").select("page_id", "judged.*")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest and proof of every document in a Merkle manifest with one tree per
+    language; a seventh is checked with a changed length, which the proof must expose."""
+    row = lambda n_chars: row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = F.when(_fold(7) == 0, row(F.col("n_chars") + 1))
+    rows = corpus_table(spark, folder, "documents").select("doc_id", "lang", row(F.col("n_chars")).alias("leaf"), changed.alias("changed"))
+    proved = merkle_proofs(rows, "proof", tree="lang", order=["doc_id"])
+    checked = proved.withColumn("folded_root", folded(F.coalesce("changed", "leaf"), "proof"))
+    return checked.select("doc_id", "leaf", "proof.subroot", "proof.root", F.sha2(F.array_join("proof.siblings", ""), 256).alias("proof_sha256"),
+                          "folded_root", (F.col("folded_root") == F.col("proof.root")).alias("verified"))
