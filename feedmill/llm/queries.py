@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedmill.llm.decontamination import contaminated, find_benchmark
 from feedmill.llm.huffman import read_token_files, write_token_files
 from feedmill.llm.language import identify_language, learn_profiles
+from feedmill.llm.lexical_search import build_index, search_index
 from feedmill.llm.licenses import scan_licenses
 from feedmill.llm.line_frequency import judge_lines
 from feedmill.llm.merkle import folded, merkle_proofs, row_digest
@@ -29,6 +30,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
+BEST_DOCUMENTS = 50
 # Pages to leave out whatever their site: shops and traps, files, and pages without a text of their own.
 PAGE_RULES = [UrlRule((f"*{word}**",), "block") for word in ("spam", "casino", "pills", "free-money")] + [
     UrlRule(("**.exe", "**.zip", "**.pdf", "**.jpg", "**.png"), "block"), UrlRule(("*/**/login**", "*/**/cart**", "*/login**", "*/cart**"), "block")]
@@ -127,6 +129,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages, PAGE_RULES + SITE_RULES, "judged").select("page_id", "judged.*")
 
 
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit the words of each benchmark item best."""
+    index = build_index(corpus_table(spark, folder, "documents"))
+    return search_index(index, corpus_table(spark, folder, "benchmark"), BEST_DOCUMENTS)
+
+
 def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Digest and proof of every document in a Merkle manifest with one tree per
     language; a seventh is checked with a changed length, which the proof must expose."""
