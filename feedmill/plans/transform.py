@@ -13,6 +13,8 @@ kept under the shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,14 +128,60 @@ def raw_change_feed(spark: SparkSession, folder: str, run_ts: dt.datetime = RUN_
     store = open_store(spark, folder)
     run_loader(store, landed_files(spark, folder), run_ts)
     run_transform(store, run_ts)
-    before = raw_docs(spark, folder).select("filename", "id", F.col("sync_ind").alias("old_sync_ind"))
-    after = store.raw().select("id", "filename", F.col("sync_ind").alias("new_sync_ind"))
-    changed = after.join(before.drop("filename"), "id", "left")
-    changed = changed.where(~F.col("old_sync_ind").eqNullSafe(F.col("new_sync_ind")))
-    return changed.select(
-        "filename",
-        F.when(F.col("old_sync_ind").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("change"),
-        "old_sync_ind", "new_sync_ind")
+    return store.raw_changes()
+
+
+def read_change_feed(spark: SparkSession, folder: str, run_ts: dt.datetime = RUN_TIME) -> DataFrame:
+    """Two readers that follow the raw table over one load and one clean run: one
+    reads and commits in between, the other reads once at the end.  Each gets what
+    changed since its own stored position, which only a commit moves."""
+    store = open_store(spark, folder)
+    reads = []
+
+    def read(reader: str, number: int, commit: bool) -> None:
+        changes, upto = store.read_changes(reader)
+        reads.append(changes.select(F.lit(reader).alias("reader"), F.lit(number).alias("read_no"), "*"))
+        if commit:
+            store.commit(reader, upto)
+
+    run_loader(store, landed_files(spark, folder), run_ts)
+    read("steady", 1, commit=False)
+    read("steady", 2, commit=True)
+    run_transform(store, run_ts)
+    read("steady", 3, commit=True)
+    read("late", 1, commit=True)
+    return reduce(DataFrame.unionByName, reads)
+
+
+def overlapping_runs(spark: SparkSession, folder: str, run_ts: dt.datetime = RUN_TIME) -> DataFrame:
+    """The post table after two clean runs that start at the same moment, as when
+    one is started by hand while the schedule starts another."""
+    store = open_store(spark, folder)
+    with ThreadPoolExecutor(2) as pool:
+        messages = list(pool.map(lambda name: run_transform(store, run_ts, name), ("by_hand", "by_schedule")))
+    if failed := [m for m in messages if m.startswith("Failed:")]:
+        raise RuntimeError(failed[0])
+    return store.posts()
+
+
+def run_step_history(spark: SparkSession, folder: str, minutes: int = SCHEDULE_MINUTES) -> DataFrame:
+    """Rows that each step of each run of the five-minute schedule handles, had all
+    raw history gone through it from empty tables."""
+    raw = _scheduled(raw_docs(spark, folder), minutes)
+    checkpoint_root(spark)
+    times = raw.select(F.col("id").alias("raw_id"), "run_ts")
+    staged = staging_rows(raw).select("raw_id", "pos", "reason", "post_id", "user_id").join(times, "raw_id").checkpoint(eager=True)
+    accepted = staged.where(F.col("reason").isNull())
+    handled = staged.groupBy("run_ts").agg(F.count("pos").alias("records"), F.count("reason").alias("rejected"))
+    users = accepted.groupBy("user_id").agg(F.min("run_ts").alias("run_ts")).groupBy("run_ts").agg(F.count(F.lit(1)).alias("users_added"))
+    # A key is inserted by its first run and updated by each later one that holds it.
+    keys = accepted.groupBy("post_id", "user_id").agg(F.min("run_ts").alias("run_ts")).groupBy("run_ts").agg(F.count(F.lit(1)).alias("posts_inserted"))
+    held = accepted.select("run_ts", "post_id", "user_id").distinct().groupBy("run_ts").agg(F.count(F.lit(1)).alias("held"))
+    out = raw.groupBy("run_ts").agg(F.count(F.lit(1)).alias("documents"))
+    for part in (handled, users, keys, held):
+        out = out.join(part, "run_ts", "left")
+    out = out.na.fill(0)
+    return out.select("run_ts", "documents", "records", "rejected", "users_added", "posts_inserted", (F.col("held") - F.col("posts_inserted")).alias("posts_updated"))
 
 
 def process_batch_reference_outcome(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,18 +202,23 @@ def upsert_posts_reference(spark: SparkSession, folder: str,
     return tr.strict_upsert(staged, post_fact(spark, folder), ntz_literal(run_ts))
 
 
-def replay_runs_by_schedule(spark: SparkSession, folder: str,
-                            minutes: int = SCHEDULE_MINUTES) -> DataFrame:
-    """Replay all raw history through the five-minute schedule into empty
-    tables; each post gets its last-seen run time and serials follow the
-    run that first saw each key."""
-    raw = raw_docs(spark, folder)
+def _scheduled(raw: DataFrame, minutes: int) -> DataFrame:
+    """Raw documents with ``run_ts``, the start of the run that takes them: the
+    first one after they were loaded."""
     step = minutes * 60 * 1_000_000
     micros = F.timestamp_diff("MICROSECOND", ntz_literal(dt.datetime(1970, 1, 1)),
                               F.col("insert_ts"))
     run_micros = F.call_function("div", micros + F.lit(step - 1), F.lit(step)) * F.lit(step)
-    runs = raw.withColumn("run_ts", F.timestamp_add(
+    return raw.withColumn("run_ts", F.timestamp_add(
         "MICROSECOND", run_micros, ntz_literal(dt.datetime(1970, 1, 1))))
+
+
+def replay_runs_by_schedule(spark: SparkSession, folder: str,
+                            minutes: int = SCHEDULE_MINUTES) -> DataFrame:
+    """Replay all raw history through the five-minute schedule into empty
+    tables; each post gets its last-seen run time and serials follow the
+    run that first saw each key."""
+    runs = _scheduled(raw_docs(spark, folder), minutes)
     acc = accepted_records(flatten_records(runs, keep=["run_ts"]))
     order = F.struct("run_ts", "raw_id", "pos")
     keys = acc.groupBy("post_id", "user_id").agg(

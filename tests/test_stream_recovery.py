@@ -50,7 +50,7 @@ def test_streams_quarantine_empty_files_once(spark, scratch_dir):
         jobs.ingest_files(spark, landing, store, f"{scratch_dir}/c").awaitTermination()
     assert sorted((r.file_path, r.reason) for r in store.quarantine().collect()) == [
         ("e/data_2.json", "empty"), ("e/data_4.json", "invalid_json")]
-    assert sorted(r.filename for r in store.appended_raws().collect()) == ["e/data_1.json", "e/data_3.json"]
+    assert sorted(r.filename for r in store.appended_raw().collect()) == ["e/data_1.json", "e/data_3.json"]
 
 
 def test_text_after_an_array_makes_a_file_invalid(spark):
