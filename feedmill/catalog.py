@@ -6,7 +6,7 @@ Each entry takes ``(spark, folder)``, reads the pipeline tables from
 
 from __future__ import annotations
 
-from feedmill.plans import approx, dashboard, feeds, history, ingest, operations, quality, transform, validation
+from feedmill.plans import approx, dashboard, feeds, history, ingest, operations, quality, repair, transform, validation
 
 QUERIES = {
     "user_activity": dashboard.user_activity,
@@ -61,6 +61,16 @@ QUERIES = {
     "process_pending_batch": transform.process_pending_batch,
     "retry_after_failure": transform.retry_after_failure,
     "end_to_end_refresh_kpis": transform.end_to_end_refresh_kpis,
+    "read_change_feed": transform.read_change_feed,
+    "overlapping_runs": transform.overlapping_runs,
+    "run_step_history": transform.run_step_history,
+    "maintain_post_history": history.maintain_post_history,
+    "repair_post_table": repair.repair_post_table,
+    "erase_user": repair.erase_user,
+    "rolling_dashboard_kpis": dashboard.rolling_dashboard_kpis,
+    "post_list_pages": dashboard.post_list_pages,
+    "user_retention_weekly": dashboard.user_retention_weekly,
+    "refresh_from_endpoints": feeds.refresh_from_endpoints,
     "raw_change_feed": transform.raw_change_feed,
     "process_batch_reference_outcome": transform.process_batch_reference_outcome,
     "insert_new_users_reference": transform.insert_new_users_reference,

@@ -14,6 +14,15 @@ LANDED_FILES = T.StructType([
     T.StructField("modified_ts", T.TimestampNTZType()),
 ])
 
+FEED_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("endpoint", T.StringType()),
+    T.StructField("polled_ts", T.TimestampNTZType()),
+    T.StructField("status", T.LongType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
 LOAD_ATTEMPTS = T.StructType([
     T.StructField("attempt_id", T.LongType()),
     T.StructField("load_id", T.LongType()),
@@ -76,6 +85,7 @@ REJECTS = T.StructType([
 
 TABLES = {
     "landed_files": LANDED_FILES,
+    "feed_responses": FEED_RESPONSES,
     "load_attempts": LOAD_ATTEMPTS,
     "raw_docs": RAW_DOCS,
     "user_dim": USER_DIM,

@@ -24,6 +24,10 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_files")
 
 
+def feed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_responses")
+
+
 def load_attempts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "load_attempts")
 

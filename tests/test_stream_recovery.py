@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.json_values import json_shape
 from feedmill.operators.records import elements
-from feedmill.schemas import RAW_DOCS
+from feedmill.schemas import POST_FACT, RAW_DOCS, RUN_LOG
 from feedmill.sources.landing import write_files
 from feedmill.store import TableStore
 from feedmill.streaming import jobs
@@ -64,3 +64,20 @@ def test_only_whole_arrays_have_elements(spark):
     texts = ["[1, 2]", "[1] x", "[1, ", '{"a": 1}', "null", "", "[]", '[{"a": 1, "a": 2}]']
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.size(elements(F.col("t")))).collect()
     assert [r[0] for r in rows] == [2, -1, -1, -1, -1, -1, 0, 1] or [r[0] for r in rows] == [2, None, None, None, None, None, 0, 1]
+
+
+def test_live_figures_survive_a_new_checkpoint(spark, scratch_dir):
+    users = spark.createDataFrame([(1, "a", "x"), (2, "b", None)], "user_id long, user_name string, user_city string")
+    # Made-up posts, runs and documents, in two files each.
+    for part in (0, 1):
+        at = RUN + dt.timedelta(minutes=part)
+        spark.createDataFrame([(part * 3 + i, i, "t", 1 + part, at) for i in range(3)], POST_FACT).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/posts")
+        spark.createDataFrame([(part * 2 + i, "p", at, 1, "FAILED", f"e{part}{i}", None, 0.0) for i in (1, 2)], RUN_LOG).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/log")
+        _documents(spark, f"{scratch_dir}/raw", part + 1)
+    for checkpoint, files in (("a", 1), ("b", None)):
+        jobs.dashboard_counts(spark, f"{scratch_dir}/posts", f"{scratch_dir}/kpis", f"{scratch_dir}/{checkpoint}1", max_files=files).awaitTermination()
+        jobs.failure_alerts(spark, f"{scratch_dir}/log", f"{scratch_dir}/alerts", f"{scratch_dir}/{checkpoint}2", max_files=files).awaitTermination()
+        jobs.load_latency(spark, f"{scratch_dir}/raw", f"{scratch_dir}/delays", f"{scratch_dir}/{checkpoint}3", max_files=files).awaitTermination()
+        assert tuple(jobs.dashboard_now(spark, f"{scratch_dir}/kpis", users).first()) == (2, 6, 1)
+        assert [r.error_message for r in jobs.alerts_so_far(spark, f"{scratch_dir}/alerts").collect()] == ["e01"]
+        assert [r.documents for r in jobs.latency_now(spark, f"{scratch_dir}/delays").collect()] == [2]
