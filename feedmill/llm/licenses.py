@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 GRAM = 3
 # Words that may be inserted into a statement, besides those changed or missing.
 SLACK = 3
+# Words of a text that are looked up from one row.
+PIECE = 64
 # Most words of a statement that may be changed or missing; see ``_allowed``.
 MOST_CHANGED = 3
 
@@ -65,6 +67,17 @@ def _grams(words: Column) -> Column:
         *[F.get(words, i - 1 + k) for k in range(GRAM)])))
 
 
+def _pieces(words: Column, margin: int) -> Column:
+    """A text's words in pieces of ``PIECE``, each with up to ``margin`` words
+    before and after it and the rest of its last run.  Rows made for single words then
+    carry a piece, and a text costs in proportion to its length."""
+    def piece(n: Column) -> Column:
+        first = F.greatest(n * PIECE - margin, F.lit(0))
+        return F.slice(words, first + 1, (n + 1) * PIECE + margin + GRAM - first)
+
+    return F.transform(F.sequence(F.lit(0), F.call_function("div", F.greatest(F.size(words) - 1, F.lit(0)), F.lit(PIECE)).cast("int")), piece)
+
+
 def _allowed(n_words: int) -> int:
     """Words of a statement that may be changed or missing.  Each costs up to
     ``GRAM`` votes, and one vote must be left wherever they stand."""
@@ -126,17 +139,23 @@ def scan_licenses(docs: DataFrame, into: str, doc_id: str = "doc_id", text: str
     scanned one by one.  An empty table gives no rows.
     """
     known = _statements(docs.sparkSession, PHRASES if phrases is None else phrases, STATEMENTS if statements is None else statements)
-    # The first element stands for the document itself, so that one without a hit keeps a row.
+    longest = max((len(_coded(x)[2]) for several in (statements or STATEMENTS).values() for x in several), default=0)
     rows = (docs.select(F.col(doc_id).alias("id"), F.monotonically_increasing_id().alias("row"), words(F.col(text)).alias("words"))
-            .select("id", "row", "words", F.size("words").cast("long").alias("n_words"), F.posexplode(
-                F.concat(F.array(F.lit(None).cast("long")), F.coalesce(_grams(F.col("words")), F.array().cast("array<bigint>")))).alias("p", "gram")))
+            .select("id", "row", F.size("words").cast("long").alias("n_words"), F.posexplode(_pieces(F.col("words"), longest + SLACK)).alias("piece", "words")))
+    # Place in the text of a piece's first word, and of its first run of its own.
+    rows = rows.withColumn("own", F.col("piece") * PIECE).withColumn("at", F.greatest(F.col("own") - longest - SLACK, F.lit(0)))
+    grams = F.slice(F.coalesce(_grams(F.col("words")), F.array().cast("array<bigint>")), (F.col("own") - F.col("at") + 1).cast("int"), F.lit(PIECE))
+    # The first element stands for the document itself, so that one without a hit keeps a row.
+    none = F.when(F.col("piece") == 0, F.array(F.lit(None).cast("bigint"))).otherwise(F.array().cast("array<bigint>"))
+    rows = rows.select("id", "row", "n_words", "words", "own", "at", (F.col("piece") == 0).cast("int").alias("extra"), F.posexplode(F.concat(none, grams)).alias("p", "gram"))
+    rows = rows.withColumn("place", F.col("own") + F.col("p") - F.col("extra"))
     # A few hundred rows, as many as the statements have words.
-    diagonal = F.col("p") - 1 - F.col("t")
+    diagonal = F.col("place") - F.col("t")
     start = F.greatest(diagonal - SLACK, F.lit(0))
-    hits = (rows.join(F.broadcast(known), "gram", "left").where("p = 0 OR run = slice(words, p, {})".format(GRAM))
+    hits = (rows.join(F.broadcast(known), "gram", "left").where(f"place < own OR run = slice(words, place - at + 1, {GRAM})")
             .select("id", "row", "n_words", "label", "statement", "exact", "n_grams", "distinct", "letters", "code", "parts", "allowed", "t",
                     diagonal.alias("diagonal"), F.when(~F.col("exact"), F.slice(
-                        "words", start + 1, diagonal + F.length("code") + SLACK - start)).alias("near"))
+                        "words", start - F.col("at") + 1, diagonal + F.length("code") + SLACK - start)).alias("near"))
             .repartition("row"))
     of_line = ["id", "n_words", "n_grams", "distinct", "letters", "code", "parts", "allowed", "near"]
     lines = hits.groupBy("row", "statement", "label", "exact", "diagonal").agg(
