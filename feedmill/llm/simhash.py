@@ -60,16 +60,17 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every row."""
+    """``doc_id``, ``fingerprint`` (the 64 bits as a signed long) and ``digest``, a
+    hash of the exact text, of every row."""
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def run(batches):
         for batch in batches:
             found = np.fromiter((fingerprint(x.as_py(), shingle) for x in batch.column(text)), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(doc_id), pa.array(found.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(doc_id), pa.array(found.view(np.int64)), batch.column("_digest")],
+                                             names=["doc_id", "fingerprint", "digest"])
 
-    return docs.select(doc_id, text).mapInArrow(run, f"doc_id {kind}, fingerprint long")
+    return docs.select(doc_id, text, F.xxhash64(text).alias("_digest")).mapInArrow(run, f"doc_id {kind}, fingerprint long, digest long")
 
 
 def pivot_table(prints: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -187,8 +188,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
     """Group documents whose fingerprints are linked by steps of at most
     ``max_bits`` differing bits.
 
-    Returns ``doc_id``, ``fingerprint`` (signed long) and ``component_id``, the
-    smallest id of the group, for every row.  Null, empty and white-space texts
+    Returns ``doc_id``, ``fingerprint`` (signed long), ``digest`` (a hash of the
+    text), ``component_id``, the smallest id of the group, and ``root``, which only
+    rows of the same group share, for every row.  Null, empty and white-space texts
     have fingerprint zero and are linked like any other.  A row without an id
     belongs to its group; ``component_id`` is null if no row of the group has an
     id.  An empty table gives no rows.
@@ -199,18 +201,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
     each = each.join(roots, each["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     linked = (each.groupBy("root").agg(F.min("least").alias("component_id"))
-              .join(each.select("fingerprint", "root"), "root").select("fingerprint", "component_id"))
-    return rows.join(linked, "fingerprint").select("doc_id", "fingerprint", "component_id")
+              .join(each.select("fingerprint", "root"), "root").select("fingerprint", "component_id", "root"))
+    return rows.join(linked, "fingerprint").select("doc_id", "fingerprint", "digest", "component_id", "root")
 
 
 def keep_one(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
              doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group.
-
-    Rows that repeat an id with the same text count as one row.  Rows without
-    an id cannot be told apart by it: they stay, one for each text."""
-    groups = near_duplicates(docs, shingle, max_bits, doc_id, text)
-    known, digest = free_name(docs, "known_id"), free_name(docs, "digest")
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(known)).distinct()
-    return (docs.join(copies, docs[doc_id] == copies[known], "left_anti")
-            .withColumn(digest, F.xxhash64(text)).dropDuplicates([doc_id, digest]).drop(digest))
+    """One row of each group: that with the smallest id, and of those with the
+    same id one text.
+
+    Rows are told apart by id and text, so a text of its own stays even if its id
+    is repeated, and near copies without an id leave one row.  Null and empty texts
+    are one group.  An empty table gives no rows."""
+    groups = stored(near_duplicates(docs, shingle, max_bits, doc_id, text), "groups")
+    own = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "digest")
+    first = groups.groupBy("root").agg(F.min(own).alias("first"))
+    lost, digest = free_name(docs, "lost_id"), free_name(docs, "digest")
+    copies = groups.join(first, "root").where(~own.eqNullSafe(F.col("first"))).select(F.col("doc_id").alias(lost), F.col("digest").alias("_lost")).distinct()
+    marked = docs.withColumn(digest, F.xxhash64(text))
+    same = marked[doc_id].eqNullSafe(copies[lost]) & (marked[digest] == copies["_lost"])
+    return marked.join(copies, same, "left_anti").dropDuplicates([doc_id, digest]).drop(digest)
