@@ -11,6 +11,7 @@ The classifier is linear over the presence of words and word beginnings.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.executors import ship_by_value
+from feedmill.llm.storage import stored
 from feedmill.llm.texts import with_result
 from feedmill.llm.tokens import Known
 
@@ -29,8 +31,6 @@ ship_by_value(__name__)
 # Bounds of the training sample, in documents.
 TOXIC_EXAMPLES = 5_000
 UNLABELLED_EXAMPLES = 15_000
-# Toxic examples that must have a feature; bounds the candidates as well.
-LEAST_EXAMPLES = 8
 PREFIXES = (4, 5, 6)
 CACHED_WORDS = 300_000
 
@@ -100,7 +100,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
     The sample is bounded by ``TOXIC_EXAMPLES`` and ``UNLABELLED_EXAMPLES``.
     ``prior`` is the toxic share of all documents, by default that of the
     labelled ones.  Without toxic examples the classifier scores every text with
-    the prior, 0 by default.
+    the prior, 0 by default.  Null texts have no words, a repeated id counts with
+    all its texts, and labels without an id or a mark are left out.
     """
     spark = docs.sparkSession
     marks = labels.select(F.col(doc_id).alias("id"), F.col(toxic).alias("toxic")).where("id IS NOT NULL AND toxic IS NOT NULL")
@@ -115,7 +116,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
     chosen = drawn(marks.where("toxic = 1").join(texts.select("id"), "id", "left_semi"), TOXIC_EXAMPLES).withColumn("toxic", F.lit(True))
     chosen = chosen.union(drawn(texts.where("id IS NOT NULL"), UNLABELLED_EXAMPLES).withColumn("toxic", F.lit(False)))
     # At most as many rows as the two bounds say.
-    sample = texts.join(F.broadcast(chosen), "id").select("text", "toxic")
+    sample = stored(texts.join(F.broadcast(chosen), "id").select("text", "toxic"), "examples")
 
     def bearers(rows: DataFrame, features_in: Callable[[], Callable[[str | None], Iterable]], kind: str) -> DataFrame:
         """How many documents have each feature, summed in the tasks first."""
@@ -131,9 +132,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
         return rows.mapInPandas(count, f"feature {kind}, n long").groupBy("feature").agg(F.sum("n").alias("n"))
 
     every = bearers(sample.where("toxic"), lambda: lambda x: {f for w in words_of(x) for f in features_of(w)}, "string")
-    features = sorted(r["feature"] for r in every.where(F.col("n") >= LEAST_EXAMPLES).select("feature").collect())
-    sent = spark.sparkContext.broadcast(features)
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    # Of as many features, chance alone would put hardly one in toxic texts only so often.
+    least = max(2, math.ceil(-math.log(max(1, every.count())) / math.log(prior)))
+    features = sorted(r["feature"] for r in every.where(F.col("n") >= least).select("feature").collect())
+    sent = spark.sparkContext.broadcast(features)
     shares = {}
     for kind in (True, False):
         shares[kind] = np.zeros(len(features))
