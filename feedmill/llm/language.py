@@ -87,7 +87,8 @@ class Profiles(NamedTuple):
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE, text: str = "text", lang: str = "lang") -> Profiles:
     """Profiles of the languages that ``docs`` name, from all their texts.
 
-    Rows with a null language are left out.  N-grams are counted per task
+    Rows with a null language are left out, repeated rows count each time, and an
+    empty table gives no language.  N-grams are counted per task
     before they are shuffled; the driver gets ``size`` rows for a language."""
     def count(batches):
         letters, totals = letter_table(), {}
@@ -105,8 +106,9 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE, text: str = "text"
     counts = (docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
               .mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    top = (counts.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < size)
-           .select("lang", "gram", "rank").toPandas())
+    # Filtered by the row number itself, each task cuts its own part of a language first.
+    top = (counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size)
+           .select("lang", "gram", (F.col("place") - 1).alias("rank")).toPandas())
     languages = sorted(top["lang"].unique())
     table = top.pivot(index="gram", columns="lang", values="rank").reindex(columns=languages).fillna(size).sort_index()
     return Profiles(languages, table.index.to_numpy(np.int64), table.to_numpy(np.int64))
