@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from feedmill.executors import ship_by_value
 from feedmill.llm.storage import stored
@@ -26,10 +27,12 @@ from feedmill.llm.tokens import encoded_texts, encoder
 
 ship_by_value(__name__)
 
-LONGEST_CODE = 20
-BLOCK = 512
+# Short enough for the decoding table to stay in a core's cache.
+LONGEST_CODE = 18
+BLOCK = 256
 TOKENS_PER_FRAME = 1 << 18
 FRAME = "part int, frame int, first_token long, doc_ids array<{id}>, lengths array<long>"
+CODED = ["part", "frame", "first_token", "doc_ids", "lengths"]
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -93,7 +96,7 @@ class Codebook(NamedTuple):
     def table(self) -> tuple[np.ndarray, np.ndarray, int]:
         """Id and code length for every value of the next bits."""
         longest = int(self.lengths.max(initial=1))
-        ids, sizes = np.zeros(1 << longest, np.uint32), np.ones(1 << longest, np.int64)
+        ids, sizes = np.zeros(1 << longest, np.uint32), np.ones(1 << longest, np.uint8)
         order = np.lexsort((self.codes, self.lengths))
         order = order[self.lengths[order] > 0]
         spans = 1 << longest - self.lengths[order]
@@ -119,43 +122,36 @@ def decode(codes: bytes, offsets: np.ndarray, n_ids: int, table: tuple[np.ndarra
 
 
 def count_ids(frames: DataFrame) -> np.ndarray:
-    """How often every id occurs in column ``ids``; as long as the vocabulary."""
-    def count(batches):
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for x in batch.column(0):
-                own = np.bincount(np.frombuffer(x.as_py(), "<u4"))
-                if len(own) > len(total):
-                    total, own = own, total
-                total[:len(own)] += own
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["id", "n"])
-
-    rows = frames.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(max((r["id"] for r in rows), default=-1) + 1, np.int64)
-    for r in rows:
-        counts[r["id"]] = r["n"]
+    """How often every id occurs, from the counts of all tasks; as long as the vocabulary."""
+    rows = frames.select(F.explode(F.arrays_zip("counted", "times")).alias("c")).groupBy("c.counted").agg(F.sum("c.times").alias("n")).toPandas()
+    counts = np.zeros(int(rows["counted"].max()) + 1 if len(rows) else 0, np.int64)
+    counts[rows["counted"]] = rows["n"]
     return counts
 
 
 def token_frames(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str, text: str) -> DataFrame:
     """Encode all texts in ascending order of ``doc_id`` and gather them in frames
-    of whole documents, with their ids still plain."""
+    of whole documents, with their ids still plain.  Each task ends with a row that
+    tells how often it has seen each id."""
     content = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
         part, frame, first, held = TaskContext.get().partitionId(), 0, 0, 0
-        names, texts = [], []
+        names, texts, total = [], [], np.zeros(0, np.int64)
+
+        def row(*values):
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip((part, *values), types)], names=columns)
 
         def gathered():
-            return pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([frame], pa.int32()), pa.array([first], pa.int64()),
-                 pa.array([names], pa.list_(kind)), pa.array([[len(x) // 4 for x in texts]], pa.list_(pa.int64())),
-                 pa.array([b"".join(texts)], pa.binary())], names=["part", "frame", "first_token", "doc_ids", "lengths", "ids"])
+            nonlocal total
+            ids = b"".join(texts)
+            own = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+            own[:len(total)] += total
+            total = own
+            return row(frame, first, names, [len(x) // 4 for x in texts], ids, None, None)
 
         for slice_, found in encoded_texts(encoder(content.value), batches, "text"):
-            kind = slice_.column("doc_id").type
             names += slice_.column("doc_id").to_pylist()
             texts += [x + end for x in found]
             held += sum(map(len, found)) // 4 + len(found)
@@ -164,10 +160,15 @@ def token_frames(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str, text
                 frame, first, names, texts, held = frame + 1, first + held, [], [], 0
         if names:
             yield gathered()
+        seen = np.flatnonzero(total)
+        yield row(None, None, None, None, None, seen, total[seen])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
+    kind = docs.schema[doc_id].dataType
+    longs = pa.list_(pa.int64())
+    types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(to_arrow_type(kind)), longs, pa.binary(), longs, longs]
+    columns = [*CODED, "ids", "counted", "times"]
     return (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).orderBy("doc_id")
-            .mapInArrow(run, f"{FRAME.format(id=kind)}, ids binary"))
+            .mapInArrow(run, f"{FRAME.format(id=kind.simpleString())}, ids binary, counted array<long>, times array<long>"))
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0,
@@ -185,14 +186,17 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     spark = docs.sparkSession
     sent = spark.sparkContext.broadcast(tuple(Codebook.of(lengths)))
 
-    @F.pandas_udf("offsets array<long>, codes binary")
-    def coded(ids: pd.Series) -> pd.DataFrame:
+    def coded(batches):
         book = Codebook(*sent.value)
-        found = [book.encode(np.frombuffer(x, "<u4")) for x in ids]
-        return pd.DataFrame({"offsets": [o for _, o in found], "codes": [c for c, _ in found]}, columns=["offsets", "codes"])
+        for batch in batches:
+            found = [book.encode(np.frombuffer(x.as_buffer(), "<u4")) for x in batch.column("ids")]
+            offsets = pa.array([o for _, o in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in CODED], offsets, pa.array([c for c, _ in found], pa.binary())],
+                                             names=[*CODED, "offsets", "codes"])
 
-    (frames.withColumn("coded", coded("ids")).select("part", "frame", "first_token", "doc_ids", "lengths", "coded.offsets", "coded.codes")
-     .write.parquet(f"{path}/frames"))
+    kind = docs.schema[doc_id].dataType.simpleString()
+    plain = frames.where(F.col("frame").isNotNull()).select(*CODED, "ids")
+    plain.mapInArrow(coded, f"{FRAME.format(id=kind)}, offsets array<long>, codes binary").write.parquet(f"{path}/frames")
     used = np.flatnonzero(lengths)
     book = pd.DataFrame({"id": used, "length": lengths[used]})
     spark.createDataFrame(book, "id long, length long").coalesce(1).write.parquet(f"{path}/codebook")

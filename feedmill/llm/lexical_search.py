@@ -240,7 +240,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, query_id: str = "
     totals = index.where(F.col("term").isNull()).agg(F.sum("n"), F.sum("words")).first()
     results = spark.createDataFrame([], schema).withColumn("rank", F.lit(0))
     for items in _query_blocks(queries, query_id, text):
-        terms = spark.createDataFrame([(bytearray(t),) for t in sorted({t for _, own in items for t in own})], "term binary")
+        # As a table of known size, it is sent to the index rather than the index to it.
+        terms = spark.createDataFrame(pa.table({"term": pa.array(sorted({t for _, own in items for t in own}), pa.binary())}))
         lists = index.join(terms, "term", "left_semi")
         # As many rows as the block has different terms.
         counts = lists.groupBy("term").agg(F.sum("n").alias("n")).collect()

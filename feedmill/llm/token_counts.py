@@ -16,7 +16,6 @@ import os
 from itertools import accumulate
 from pathlib import Path
 
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +33,8 @@ class PrefixCounter:
     white space."""
 
     def __init__(self, tokenizer_json: str):
+        import regex
+
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

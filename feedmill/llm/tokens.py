@@ -41,6 +41,8 @@ _IRREGULAR = re.compile(r"\s ")
 # ASCII and the letters of Latin-1: in normal form as they are.
 COMMON = re.compile("[\x09-\x0D\x20-\x7E\xC0-\xD6\xD8-\xF6\xF8-\xFF]*")
 _LETTERS = re.compile("[A-Za-z]+")
+# A word is one pre-token with the space before it, and a mark after it is another.
+_PLAIN = re.compile("([A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\xFF]+)([.,]?)")
 # The pattern of byte-level tokenizers, which their files do not spell out.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PROBE = "Don't stop!  It's 1234 o'clock,\n\n so: (ÉTÉ \u0130\u212a e\u0301) <|endoftext|> x<|endoftext|> ok'RE we've\tno\x1cend² "
@@ -102,6 +104,7 @@ class PieceEncoder:
         # Ids of pieces, each with a space before it, and of pre-tokens.
         self.pieces, self.words = Known(self._spaced), Known(self._word)
         self.bytes = byte_characters()
+        self.space = self.bytes[0x20]
         parts = json.loads(tokenizer_json)
         steps = (parts["normalizer"] or {}).get("normalizers", [])
         self.lower = any(step["type"] == "Lowercase" for step in steps)
@@ -118,6 +121,9 @@ class PieceEncoder:
 
     def _word(self, word: str) -> bytes:
         coded = word if _LETTERS.fullmatch(word) else word.encode().decode("latin-1").translate(self.bytes)
+        return self._model_ids(coded)
+
+    def _model_ids(self, coded: str) -> bytes:
         return array("I", [t.id for t in self.model.tokenize(coded)]).tobytes()
 
     def _piece(self, piece: str) -> bytes:
@@ -126,9 +132,15 @@ class PieceEncoder:
         return b"".join(map(self.words.__getitem__, self.pretokens(piece.lower() if self.lower else piece)))
 
     def _spaced(self, piece: str) -> bytes:
-        if self.lower and _LETTERS.fullmatch(piece):
-            return self.words[piece.lower()]
-        return self._piece(" " + piece)
+        plain = _PLAIN.fullmatch(piece)
+        if not plain:
+            return self._piece(" " + piece)
+        word, mark = plain.groups()
+        if mark:
+            return self.pieces[word] + self.words[mark]
+        if self.lower:
+            return self.words[word.lower()]
+        return self._model_ids(self.space + word) if word.isascii() else self._word(" " + word)
 
     def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; a null one has none."""
