@@ -10,6 +10,7 @@ from feedmill.llm import queries
 from feedmill.llm.licenses import STATEMENTS, scan_licenses
 from feedmill.llm.line_frequency import judge_lines
 from feedmill.llm.packing import plan_sequences
+from feedmill.llm.sharding import shuffle_into_shards
 from feedmill.llm.simhash import keep_one
 from feedmill.llm.token_counts import count_tokens, longest_prefix, store_prefixes
 from feedmill.llm.tokens import tokenizer_file
@@ -46,7 +47,10 @@ def test_token_queries_match_the_tokenizers(spark, folder):
         start += len(ids) + 1
     assert _rows(queries.token_files(spark, f"{folder}/full"), "start", "n_tokens", "ids_crc32") == want
     pieces = queries.packed_sequences(spark, f"{folder}/full").collect()
-    assert sum(r.length for r in pieces) == sum(len(w) + 1 for w in words)
+    limit = queries.SEQUENCE_TOKENS
+    cut = [(n, at // limit, at, part) for n, ids in enumerate(words) for at in range(0, len(ids) + 1, limit) for part in [[*ids, 0][at:at + limit]]]
+    assert sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in pieces) == [(*key, len(part), plain.crc(part)) for *key, part in cut]
+    assert all(r.offset + r.length <= limit for r in pieces)
     places = sorted((r.sequence_id, r.offset, r.length) for r in pieces)
     assert all(b[1] == (a[1] + a[2] if a[0] == b[0] else 0) for a, b in zip(places, places[1:]))
 
@@ -116,9 +120,28 @@ def test_shards_differ_by_one_row_at_most(spark, folder):
     assert len({(r.shard, r.slot) for r in rows}) == len(TEXTS) and {r.slot for r in rows} == {0}
 
 
-def test_repeated_rows_leave_one_near_duplicate(spark):
-    docs = spark.createDataFrame([(1, BASE), (1, BASE), (2, BASE.upper()), (None, "alone"), (None, "alone")], "doc_id long, text string")
-    assert sorted(map(str, (r.doc_id for r in keep_one(docs).collect()))) == ["1", "None"]
+def test_shards_have_gapless_slots(spark):
+    shards = {}
+    for r in shuffle_into_shards(spark.range(10_007).repartition(5), 16).select("id", "shard", "slot").collect():
+        shards.setdefault(r.shard, {})[r.slot] = r.id
+    assert sorted(shards) == list(range(16)) and {len(s) for s in shards.values()} == {625, 626}
+    assert all(sorted(s) == list(range(len(s))) for s in shards.values())
+    assert sorted(i for s in shards.values() for i in s.values()) == list(range(10_007))
+
+
+def test_one_near_duplicate_stays_and_no_other_text_is_lost(spark):
+    other = "a text of its own about something else altogether, with words that no other row has"
+    rows = [(1, BASE), (1, BASE), (2, BASE.upper()), (2, other), (None, "alone"), (None, "alone"), (None, "Alone"), (3, None), (None, "")]
+    kept = keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), (r.text or "").lower()) for r in kept) == [("1", BASE), ("2", other), ("3", ""), ("None", "alone")]
+
+
+def test_held_out_toxic_texts_are_found(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    found = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").groupBy("toxic").agg({"predicted": "avg"}).collect()
+    shares = {r[0]: r[1] for r in found}
+    assert shares[1] >= 0.6 and shares[0] <= 0.02
 
 
 def test_plans_fill_sequences():
