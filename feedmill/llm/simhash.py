@@ -216,8 +216,9 @@ def keep_one(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
     groups = stored(near_duplicates(docs, shingle, max_bits, doc_id, text), "groups")
     own = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "digest")
     first = groups.groupBy("root").agg(F.min(own).alias("first"))
-    lost, digest = free_name(docs, "lost_id"), free_name(docs, "digest")
-    copies = groups.join(first, "root").where(~own.eqNullSafe(F.col("first"))).select(F.col("doc_id").alias(lost), F.col("digest").alias("_lost")).distinct()
-    marked = docs.withColumn(digest, F.xxhash64(text))
-    same = marked[doc_id].eqNullSafe(copies[lost]) & (marked[digest] == copies["_lost"])
-    return marked.join(copies, same, "left_anti").dropDuplicates([doc_id, digest]).drop(digest)
+    # As one value, both sides and the removal of repeated rows share a partitioning, and missing ids are equal.
+    key = lambda id_, digest: F.struct(F.col(id_).alias("id"), digest.alias("digest"))
+    row, lost = free_name(docs, "row"), free_name(docs, "lost")
+    copies = groups.join(first, "root").where(~own.eqNullSafe(F.col("first"))).select(key("doc_id", F.col("digest")).alias(lost)).distinct()
+    marked = docs.withColumn(row, key(doc_id, F.xxhash64(text)))
+    return marked.join(copies, F.col(row) == F.col(lost), "left_anti").dropDuplicates([row]).drop(row)
