@@ -317,9 +317,9 @@ def strict_outcome(raw: DataFrame, posts: DataFrame) -> DataFrame:
               .when((n_bad > 0) | (n_conflicts > 0), F.lit(FAILED))
               .otherwise(F.lit(SUCCESS)))
     message = (F.when(documents == 0, F.lit(""))
-               .when(n_bad > 0, F.lit("Failed: SQLSTATE: 22018 | Error: Numeric value is not recognized"))
+               .when(n_bad > 0, F.lit("Failed: a pending record has an id that is no number"))
                .when(n_conflicts > 0, F.lit(
-                   "Failed: SQLSTATE: 21000 | Error: Duplicate row detected during DML action"))
+                   "Failed: a stored post is matched by records with different titles"))
                .otherwise(F.concat(F.lit("Processed "), documents.cast("string"), F.lit(" rows"))))
     one = raw.sparkSession.range(1)
     return one.select(

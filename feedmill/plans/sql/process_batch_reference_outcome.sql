@@ -16,7 +16,7 @@ outcome AS (
 SELECT status, rows_processed,
        CASE WHEN status = 'FAILED' THEN rows_processed ELSE 0 END AS claimed_after,
        CASE WHEN status = 'NONE' THEN ''
-            WHEN bad > 0 THEN 'Failed: SQLSTATE: 22018 | Error: Numeric value is not recognized'
-            WHEN conflicts > 0 THEN 'Failed: SQLSTATE: 21000 | Error: Duplicate row detected during DML action'
+            WHEN bad > 0 THEN 'Failed: a pending record has an id that is no number'
+            WHEN conflicts > 0 THEN 'Failed: a stored post is matched by records with different titles'
             ELSE 'Processed ' || CAST(rows_processed AS VARCHAR) || ' rows' END AS message
 FROM outcome
