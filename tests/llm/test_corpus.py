@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from feedmill.llm import queries
-from feedmill.llm.licenses import STATEMENTS, scan_licenses
+from feedmill.llm.licenses import LICENSE_TEXTS, STATEMENTS, scan_licenses
 from feedmill.llm.line_frequency import judge_lines
 from feedmill.llm.packing import plan_sequences
 from feedmill.llm.sharding import shuffle_into_shards
@@ -115,6 +115,27 @@ def test_reworded_license_statements_are_found(spark):
     assert {text: found[i] for i, text in enumerate(texts)} == texts
 
 
+def test_license_texts_are_found_with_changed_lines(spark):
+    # Made-up changes to known texts: new lines for old ones, inserted words, half of a text missing.
+    def changed(label, lines):
+        own = "a line that somebody else wrote about their own terms"
+        return "\n".join(own if n in lines else line for n, line in enumerate(LICENSE_TEXTS[label][0].split("\n")))
+
+    texts = {changed("mit", {1, 5, 9}): ["mit"], changed("bsd", {1, 6, 11}): ["bsd"], changed("mit", {1, *range(4, 12)}): [],
+             LICENSE_TEXTS["bsd"][0].replace("Redistribution", "Copying").replace("HOLDERS", "HOLDERS AND THE MANY OTHERS WHO HELPED"): ["bsd"],
+             "The software is provided as is, without warranty of any kind.": []}
+    found = {r.doc_id: r.labels for r in scan_licenses(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "found").select("doc_id", "found.labels").collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_words_inserted_at_several_places_are_merged(spark):
+    statement = "one two three four five six seven eight nine ten eleven twelve"
+    text = "one two three x x x four five six x x x seven eight nine x x x ten eleven twelve"
+    found = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string"), "found", phrases={}, statements={"own": (statement,)}, texts={})
+    assert found.select("found.labels", "found.score").first() == (["own"], 1.0)
+
+
 def test_shards_differ_by_one_row_at_most(spark, folder):
     rows = queries.shuffled_shards(spark, f"{folder}/full").collect()
     assert len({(r.shard, r.slot) for r in rows}) == len(TEXTS) and {r.slot for r in rows} == {0}
