@@ -183,26 +183,33 @@ def components(links: DataFrame) -> DataFrame:
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _row() -> Column:
+    """What tells rows apart, in the order in which they stand for their group."""
+    return F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "digest")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most
     ``max_bits`` differing bits.
 
     Returns ``doc_id``, ``fingerprint`` (signed long), ``digest`` (a hash of the
-    text), ``component_id``, the smallest id of the group, and ``root``, which only
-    rows of the same group share, for every row.  Null, empty and white-space texts
-    have fingerprint zero and are linked like any other.  A row without an id
-    belongs to its group; ``component_id`` is null if no row of the group has an
-    id.  An empty table gives no rows.
+    text), ``component_id``, the smallest id of the group, and ``first``, the id and
+    digest of the row that stands for the group, for every row.  Null, empty and
+    white-space texts have fingerprint zero and are linked like any other.  A row
+    without an id belongs to its group; ``component_id`` is null if no row of the
+    group has an id.  An empty table gives no rows.
     """
     rows = stored(fingerprints(docs, shingle, doc_id, text), "fingerprints")
-    each = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    roots = components(near_links(each, max_bits))
-    each = each.join(roots, each["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    linked = (each.groupBy("root").agg(F.min("least").alias("component_id"))
-              .join(each.select("fingerprint", "root"), "root").select("fingerprint", "component_id", "root"))
-    return rows.join(linked, "fingerprint").select("doc_id", "fingerprint", "digest", "component_id", "root")
+    # Each fingerprint's first row is its node, so that the least node of a group is
+    # the answer and no group ever meets in one task.
+    each = stored(rows.groupBy("fingerprint").agg(F.min(_row()).alias("own")), "nodes")
+    links = near_links(each, max_bits).distinct()
+    for end in ("a", "b"):
+        links = links.join(each.select(F.col("fingerprint").alias(end), F.col("own").alias(f"{end}_node")), end)
+    roots = components(links.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
+    linked = each.join(roots, each["own"] == roots["node"], "left").select("fingerprint", F.coalesce("root", "own").alias("first"))
+    return rows.join(linked, "fingerprint").select("doc_id", "fingerprint", "digest", F.col("first.doc_id").alias("component_id"), "first")
 
 
 def keep_one(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
@@ -213,12 +220,10 @@ def keep_one(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
     Rows are told apart by id and text, so a text of its own stays even if its id
     is repeated, and near copies without an id leave one row.  Null and empty texts
     are one group.  An empty table gives no rows."""
-    groups = stored(near_duplicates(docs, shingle, max_bits, doc_id, text), "groups")
-    own = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "digest")
-    first = groups.groupBy("root").agg(F.min(own).alias("first"))
+    groups = near_duplicates(docs, shingle, max_bits, doc_id, text)
     # As one value, both sides and the removal of repeated rows share a partitioning, and missing ids are equal.
     key = lambda id_, digest: F.struct(F.col(id_).alias("id"), digest.alias("digest"))
     row, lost = free_name(docs, "row"), free_name(docs, "lost")
-    copies = groups.join(first, "root").where(~own.eqNullSafe(F.col("first"))).select(key("doc_id", F.col("digest")).alias(lost)).distinct()
+    copies = groups.where(_row() != F.col("first")).select(key("doc_id", F.col("digest")).alias(lost)).distinct()
     marked = docs.withColumn(row, key(doc_id, F.xxhash64(text)))
     return marked.join(copies, F.col(row) == F.col(lost), "left_anti").dropDuplicates([row]).drop(row)
