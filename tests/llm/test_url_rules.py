@@ -6,7 +6,7 @@ import re
 from feedmill.llm import queries
 from feedmill.llm.url_rules import PatternAutomaton, UrlRule, judge_urls
 
-SITES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/fr/": "allow", "com/de/": "block"}
+SITES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 # Invented addresses, odd ones included.
 URLS = [None, "", "no scheme", "://", "http://", "http://ORG/", "http://org", "https://a.ORG?x=/", "https://Example.org/es/1", "https://www.example.org/en/12#top",
         "http://notexample.org/es/", "http://example.org.evil.net/es/", "http://x.net/example.org/es/", "http://b.com/fr/", "http://b.com/FR/", "http://com/de/?q=1",
