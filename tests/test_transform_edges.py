@@ -146,12 +146,22 @@ def test_strict_merge_fails_on_two_titles_for_a_stored_key(spark, scratch_dir):
     folder = write_folder(spark, f"{scratch_dir}/base", post_fact=[(1, 10, "old", 1, T0)],
                           raw_docs=raw_rows(doc(post(10, "a", 1, "P", "T"), post(10, "b", 1, "P", "T"))))
     staged = tr.strict_staging(tr.pending_documents(raw_docs(spark, folder)))
-    with pytest.raises(Exception, match="ambiguous merge"):
-        tr.strict_upsert(staged, post_fact(spark, folder), ntz_literal(RUN)).collect()
+    # The procedure's run fails; the merge alone lets the last title stay.
+    assert transform.process_batch_reference_outcome(spark, folder).first().status == "FAILED"
+    merged = tr.strict_upsert(staged, post_fact(spark, folder), ntz_literal(RUN)).collect()
+    assert [tuple(r) for r in merged] == [(1, 10, "b", 1, RUN)]
     clean = transform.process_pending_batch(spark, folder).collect()
     assert [(r.post_id, r.post_title) for r in clean] == [(10, "b")]
 
 
+def test_strict_merge_applies_versions_by_their_first_records(spark, scratch_dir):
+    folder = write_folder(spark, f"{scratch_dir}/base", post_fact=[(5, 10, "old", 1, T0), (7, 10, "older", 1, T0), (8, 11, "x", 1, T0)],
+                          raw_docs=raw_rows(doc(post(10, "a", 1, "P", "T"), post(11, "y", 1, "P", "T")),
+                                            doc(post(10, "b", 1, "P", "T"), post(11, None, 1, "P", "T"), post(10, "a", 1, "P", "T"))))
+    merged = transform.upsert_posts_reference(spark, folder).collect()
+    assert sorted(tuple(r) for r in merged) == [(5, 10, "b", 1, RUN), (7, 10, "b", 1, RUN), (8, 11, None, 1, RUN)]
+
+
 def test_null_post_id_in_two_batches(spark, scratch_dir):
     first = write_folder(spark, f"{scratch_dir}/base", raw_docs=raw_rows(doc(post(None, "n", 1, "P", "T"))))
     staged = tr.strict_staging(tr.pending_documents(raw_docs(spark, first)))
