@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.json_values import json_shape
 from feedmill.operators.records import elements
 from feedmill.schemas import POST_FACT, RAW_DOCS, RUN_LOG
-from feedmill.sources.landing import write_files
+from feedmill.sources.landing import empty_files, write_files
 from feedmill.store import TableStore
 from feedmill.streaming import jobs
 
@@ -81,3 +81,14 @@ def test_live_figures_survive_a_new_checkpoint(spark, scratch_dir):
         assert tuple(jobs.dashboard_now(spark, f"{scratch_dir}/kpis", users).first()) == (2, 6, 1)
         assert [r.error_message for r in jobs.alerts_so_far(spark, f"{scratch_dir}/alerts").collect()] == ["e01"]
         assert [r.documents for r in jobs.latency_now(spark, f"{scratch_dir}/delays").collect()] == [2]
+
+
+def test_a_catch_up_run_lists_the_landing_folder_once(spark, scratch_dir, monkeypatch):
+    landing, store, listed = f"{scratch_dir}/landing", TableStore(spark, f"{scratch_dir}/store"), []
+    monkeypatch.setattr(jobs, "empty_files", lambda *args: listed.append(args) or empty_files(*args))
+    # File texts made up for the test.
+    files = [("e/data_1.json", "[]"), ("e/data_2.json", ""), ("e/data_3.json", "[1]"), ("e/data_4.json", "[2]")]
+    write_files(spark.createDataFrame(files, "file_path string, content string"), landing).count()
+    jobs.ingest_files(spark, landing, store, f"{scratch_dir}/c", max_files=1).awaitTermination()
+    assert len(listed) == 1 and store.appended_raw().count() == 3
+    assert [r.file_path for r in store.quarantine().collect()] == ["e/data_2.json"]
