@@ -1,8 +1,12 @@
 """Corpus operators against plain versions, on small rows with odd ones."""
 
 import os
+import random
 import re
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -13,7 +17,7 @@ from feedmill.llm.packing import plan_sequences
 from feedmill.llm.sharding import shuffle_into_shards
 from feedmill.llm.simhash import keep_one
 from feedmill.llm.token_counts import count_tokens, longest_prefix, store_prefixes
-from feedmill.llm.tokens import tokenizer_file
+from feedmill.llm.tokens import PieceEncoder, tokenizer_file
 from tests.llm import plain
 
 BASE = "the quick brown fox jumps over the lazy dog while seven small birds watch from an old tree near the river"
@@ -55,6 +59,20 @@ def test_token_queries_match_the_tokenizers(spark, folder):
     assert all(b[1] == (a[1] + a[2] if a[0] == b[0] else 0) for a, b in zip(places, places[1:]))
 
 
+@pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
+def test_a_word_is_encoded_once_whatever_follows_it(name):
+    # Made-up texts: known words among marks, line ends, digits, other scripts and special tokens.
+    parts = ["river", "River", "été", "ß", ",", ".", "###", ".\n", "\n\n", "'s", "'", "12", " ", " ", " ", "  ", "\t", "中", "e\u0301", "<|endoftext|>", "²", "\xa0", "_"]
+    draw = random.Random(7)
+    texts = ["river, river. river### river.\nriver river", None, "", " ", *("".join(draw.choices(parts, k=draw.randrange(1, 30))) for _ in range(3000))]
+    encode = PieceEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    seen, model_ids = [], encode._model_ids
+    encode._model_ids = lambda word: seen.append(word) or model_ids(word)
+    found = encode(pa.array(texts[:1]))
+    assert len(seen) == len(set(seen))
+    assert [np.frombuffer(x, "<u4").tolist() for x in found + encode(pa.array(texts[1:]))] == plain.ids_of(name, texts)
+
+
 def test_prefix_counts_match_the_tokenizer(spark):
     # Made-up texts, short enough to tokenize each of their prefixes.
     texts = ["", "one two", "unbelievable tokenizers, twice: unbelievable", "Ünï 12345  ok\n\nend!"]
