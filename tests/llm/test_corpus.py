@@ -110,6 +110,17 @@ def test_a_notice_is_removed_from_hosts_of_any_size(spark):
         assert {(r.n_line_words, r.base_failed, r.kept) for r in judged} == {(30, False, False)}
 
 
+def test_what_is_left_without_recurring_lines_is_judged_again(spark):
+    # Made-up pages under one menu: enough words of their own, too few, and a sentence said over and over.
+    menu = "Home News  Contact and many more entries of one menu"
+    own = {0: " ".join(f"own{i}" for i in range(25)), 1: " ".join(f"few{i}" for i in range(15)), 2: "we say this again and again to you\n" * 3 + " ".join(f"end{i}" for i in range(50))}
+    pages = [(n, "a", f"{menu}\n{own.get(n, n)}\n{menu.upper()}") for n in range(30)] + [(30, "b", f"{menu}\n{own[0]}"), (31, "a", None)]
+    found = {r.id: r for r in judge_lines(spark.createDataFrame(pages, "id long, source string, text string")).collect()}
+    assert [found[n].text for n in (0, 1, 2, 30, 31)] == [own[0], own[1], own[2], pages[30][2], None]
+    assert [(found[n].n_line_words, found[n].base_failed, found[n].kept) for n in (0, 1, 2, 30)] == [
+        (20, False, True), (20, False, False), (20, False, False), (0, False, True)]
+
+
 def test_reworded_license_statements_are_found(spark):
     # Made-up notices: known statements with other words, and those of other licenses.
     texts = {"Licensed under the GNU General Public License v3.": ["gpl-3"],
